@@ -53,10 +53,11 @@ def exact_quantiles(long_df: DataFrame, probs: Sequence[float], group_col: str =
                .withColumn("_frac", F.col("_pos") - F.col("_lo")))
     tl = targets.select(group_col, "_pi", F.col("_lo").alias("_k"), F.lit("lo").alias("_side"))
     th = targets.select(group_col, "_pi", F.col("_hi").alias("_k"), F.lit("hi").alias("_side"))
-    t = tl.unionByName(th)
-    hit = (ranked.join(t, (ranked[group_col] == t[group_col]) & (t["_k"] >= ranked["_start"])
-                       & (t["_k"] < ranked["_end"]), "inner")
-           .select(t[group_col].alias(group_col), "_pi", "_side", value_col))
+    t = tl.unionByName(th).withColumnRenamed(group_col, "_g")
+    # Equi-join on the group; the range condition picks the value holding position k.
+    hit = (ranked.join(t, (F.col(group_col) == F.col("_g")) & (F.col("_k") >= F.col("_start"))
+                       & (F.col("_k") < F.col("_end")), "inner")
+           .select(group_col, "_pi", "_side", value_col))
     picked = hit.groupBy(group_col, "_pi").agg(
         F.max(F.when(F.col("_side") == "lo", F.col(value_col))).alias("_vlo"),
         F.max(F.when(F.col("_side") == "hi", F.col(value_col))).alias("_vhi"))
