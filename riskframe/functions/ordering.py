@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.session import checkpoint_dir
+
 
 def _default_buckets(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
@@ -30,8 +32,13 @@ def prefix_totals(df: DataFrame, order_by: Sequence[Column], sum_cols: Sequence[
     """
     nb = buckets or _default_buckets(df)
     gcols = [F.col(g) for g in group_cols]
+    # Range bounds come from a sample whose rows depend on the arrival order of the
+    # input, so the bucketed rows are checkpointed once: the per-bucket rows and the
+    # bucket totals below must see the very same bucketing.
+    checkpoint_dir(df.sparkSession)
     keyed = (df.repartitionByRange(nb, *gcols, *order_by)
-             .withColumn("_bucket", F.spark_partition_id()))
+             .withColumn("_bucket", F.spark_partition_id())
+             .checkpoint(eager=True))
     w_in = Window.partitionBy(*group_cols, "_bucket").orderBy(*order_by)
     w_prev = w_in.rowsBetween(Window.unboundedPreceding, -1)
     local = keyed.select(
