@@ -3,8 +3,8 @@
 All fifteen features come out of one ``groupBy(CustomerId).agg``: sums,
 counts and moments combine map-side, and the modes and distinct counts are
 built-in aggregates with partial aggregation, so a customer holding a large
-share of all rows never reaches one task as raw rows. The snapshot time is one
-global maximum, joined as a broadcast single row.
+share of all rows never reaches one task as raw rows. The snapshot time is the
+maximum over the same grouped table, so the transactions are scanned once.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.calendar import SECONDS_PER_DAY, epoch_seconds, utc_day, utc_hour, utc_month, utc_weekday, utc_year
+from riskframe.session import checkpoint_dir
 
 # Output columns of the customer table, in order.
 CUSTOMER_FEATURES = [
@@ -55,10 +56,13 @@ def spend_aggs() -> list[Column]:
 
 
 def diversity_aggs() -> list[Column]:
+    # Products, categories and channels are catalogue dimensions, so a customer's sets stay
+    # small; collecting them keeps partial aggregation and avoids the row-multiplying Expand
+    # that several DISTINCT aggregates in one grouping would plan.
     return [
-        F.count_distinct("ProductId").alias("NumUniqueProducts"),
-        F.count_distinct("ProductCategory").alias("NumUniqueCategories"),
-        F.count_distinct("ChannelId").alias("NumUniqueChannels"),
+        F.size(F.collect_set("ProductId")).cast("long").alias("NumUniqueProducts"),
+        F.size(F.collect_set("ProductCategory")).cast("long").alias("NumUniqueCategories"),
+        F.size(F.collect_set("ChannelId")).cast("long").alias("NumUniqueChannels"),
     ]
 
 
@@ -130,11 +134,19 @@ def customer_features(txns: DataFrame) -> DataFrame:
     Expects clean transactions (timestamp ``TransactionStartTime``). A supplied
     ``TransactionHour`` column is used for the preferred hour; otherwise the
     UTC hour of the start time.
+
+    One grouped aggregate also keeps the group of rows without a customer, so
+    the snapshot (the latest time over all rows) is the maximum over the
+    groups. The grouped table is checkpointed, which cuts its lineage and lets
+    the snapshot and the output read it without a second scan of the
+    transactions.
     """
     hour = _hour(txns)
-    agg = _customers(txns).groupBy("CustomerId").agg(
+    checkpoint_dir(txns.sparkSession)
+    agg = txns.groupBy("CustomerId").agg(
         *spend_aggs(), *diversity_aggs(), *preference_aggs(hour), *fraud_aggs(), *weekday_aggs(),
-        F.max(epoch_seconds(F.col("TransactionStartTime"))).alias("_last_s"))
-    snap = F.broadcast(_snapshot(txns))
-    out = agg.crossJoin(snap).withColumn("Recency", _recency(F.col("_last_s"), F.col("_latest_s")))
+        F.max(epoch_seconds(F.col("TransactionStartTime"))).alias("_last_s")).checkpoint(eager=True)
+    latest = agg.agg(F.max("_last_s")).first()[0]
+    out = (agg.filter(F.col("CustomerId").isNotNull())
+           .withColumn("Recency", _recency(F.col("_last_s"), F.lit(latest).cast("long"))))
     return out.select("CustomerId", *CUSTOMER_FEATURES)

@@ -8,18 +8,21 @@ from pyspark.sql import types as T
 
 from riskframe.operators import label as lb
 from riskframe.operators.customer import CUSTOMER_FEATURES
-from riskframe.plans.transactions import customer_features
-from riskframe.session import workspace
-from riskframe.sources.transactions import write_table
+from riskframe.plans.transactions import TXN_TABLE, customer_features
+from riskframe.session import materialized, table_path, workspace
 
 LABEL = "is_high_risk"
 
 
 def _fit(spark: SparkSession, data_dir: str):
+    """Customer table and its final k-means assignment (written once per input state)."""
     customers = customer_features(spark, data_dir)
-    fit = lb.fit_kmeans(customers)
-    assigned = fit.assign(customers)
-    return customers, fit, assigned
+
+    def build() -> DataFrame:
+        return lb.fit_kmeans(customers).assign(customers)
+
+    assigned = materialized(spark, "rfm_assignment", [table_path(data_dir, TXN_TABLE)], build)
+    return customers, assigned
 
 
 def rfm_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,17 +30,17 @@ def rfm_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, assigned = _fit(spark, data_dir)
+    _, assigned = _fit(spark, data_dir)
     return assigned
 
 
 def rfm_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
-    customers, _, assigned = _fit(spark, data_dir)
+    customers, assigned = _fit(spark, data_dir)
     return lb.cluster_profile(customers, assigned)
 
 
 def risky_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
-    customers, _, assigned = _fit(spark, data_dir)
+    customers, assigned = _fit(spark, data_dir)
     profile = lb.cluster_profile(customers, assigned)
     r = lb.pick_risky(profile.collect())
     return spark.createDataFrame([r], profile.schema)
@@ -51,12 +54,13 @@ def labelled_customers(customers: DataFrame, assigned: DataFrame, risky: int) ->
 
 def proxy_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the least engaged cluster high risk; write and return the labelled customer table."""
-    customers, _, assigned = _fit(spark, data_dir)
-    profile = lb.cluster_profile(customers, assigned)
-    risky = lb.pick_risky(profile.collect())["rfm_cluster"]
-    path = workspace(spark, "labelled_customers")
-    write_table(labelled_customers(customers, assigned, risky), path)
-    return spark.read.parquet(path)
+    def build() -> DataFrame:
+        customers, assigned = _fit(spark, data_dir)
+        profile = lb.cluster_profile(customers, assigned)
+        risky = lb.pick_risky(profile.collect())["rfm_cluster"]
+        return labelled_customers(customers, assigned, risky)
+
+    return materialized(spark, "labelled_customers", [table_path(data_dir, TXN_TABLE)], build)
 
 
 def high_risk_preview(spark: SparkSession, data_dir: str) -> DataFrame:

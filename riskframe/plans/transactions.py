@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.operators import customer as cust
-from riskframe.session import table_path, workspace
+from riskframe.session import materialized, table_path, workspace
 from riskframe.sources.transactions import (
     clean_transactions, quarantined_transactions, read_raw_transactions, write_table,
     with_parsed_time)
@@ -78,12 +78,11 @@ def customer_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer table computed from the raw transactions (not written)."""
-    return cust.customer_features(usable_transactions(spark, data_dir))
+    """The customer table of the raw transactions, written once per input state and reused."""
+    return materialized(spark, "customers", [table_path(data_dir, TXN_TABLE)],
+                        lambda: cust.customer_features(usable_transactions(spark, data_dir)))
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and write the customer table; returns it as written."""
-    path = workspace(spark, "customers")
-    write_table(customer_table(spark, data_dir), path)
-    return spark.read.parquet(path)
+    return customer_table(spark, data_dir)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
+from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _WORKSPACE_CONF = "riskframe.workspace"
 
@@ -77,3 +79,40 @@ def workspace(spark: SparkSession, *parts: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of a Parquet table stored as ``<data_dir>/<name>.parquet``."""
     return os.path.join(data_dir, f"{name}.parquet")
+
+
+def _input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Digest of every file under ``paths``: name, length and modification time."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for p in paths:
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        fs = hp.getFileSystem(conf)
+        if not fs.exists(hp):
+            entries.append(f"{p}:missing")
+            continue
+        files = fs.listFiles(hp, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode()).hexdigest()[:16]
+
+
+def materialized(spark: SparkSession, name: str, inputs: list[str], build: Callable[[], DataFrame]) -> DataFrame:
+    """A table built from ``inputs`` once and reused while the inputs are unchanged.
+
+    The table is written under ``materialized/<name>/<digest>`` in the
+    workspace, where the digest covers the package version and every input
+    file's name, length and modification time. A complete earlier write (its
+    ``_SUCCESS`` marker present) is read back instead of rebuilding; reading a
+    written table also cuts the lineage of the jobs that use it.
+    """
+    from riskframe import __version__
+    key = hashlib.sha1(f"{__version__}:{_input_fingerprint(spark, inputs)}".encode()).hexdigest()[:16]
+    path = workspace(spark, "materialized", name, key)
+    jvm = spark.sparkContext._jvm
+    done = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    if not done.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(done):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -60,8 +60,10 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     evenly spread TransactionId, never on the customer.
     """
     parsed = with_parsed_time(raw).filter(F.col("_parsed_time").isNotNull())
-    clean = parsed.withColumn("TransactionStartTime", F.col("_parsed_time")).drop("_parsed_time")
-    return clean.dropDuplicates(["TransactionId"]).select(*RAW_COLUMNS)
+    clean = parsed.withColumn("TransactionStartTime", F.col("_parsed_time")).select(*RAW_COLUMNS)
+    # Rows equal in TransactionId are identical copies, so whole-row DISTINCT collapses them:
+    # a hash aggregate with map-side combining, no sort, spread by the hash of the whole row.
+    return clean.distinct()
 
 
 def quarantined_transactions(raw: DataFrame) -> DataFrame:
