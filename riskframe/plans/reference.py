@@ -29,4 +29,4 @@ def available() -> list[str]:
 
 
 # Fragments inlined by other statements; they are not jobs themselves.
-SHARED_FRAGMENTS = {"usable_transactions", "numeric_values", "box_values", "rfm_kmeans", "labelled_numeric_long"}
+SHARED_FRAGMENTS = {"usable_transactions", "numeric_values", "box_values", "rfm_kmeans", "labelled_numeric_long", "monotonic_bin_counts"}
