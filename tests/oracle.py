@@ -24,6 +24,8 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) == 1):
+        return [_norm(x) for x in list(v)]
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -54,6 +56,9 @@ def _key(row):
 def _close(a, b, rel=1e-6, abs_tol=1e-6) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, list) or isinstance(b, list):
+        return (isinstance(a, list) and isinstance(b, list) and len(a) == len(b)
+                and all(_close(x, y, rel, abs_tol) for x, y in zip(a, b)))
     if isinstance(a, float) or isinstance(b, float):
         try:
             fa, fb = float(a), float(b)
