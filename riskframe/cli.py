@@ -2,7 +2,8 @@
 
     python -m riskframe.cli JOB DATA_DIR [OUTPUT_DIR] [--master local[8]]
 
-The job's result is written as Parquet to OUTPUT_DIR when given, otherwise the
+The job's result is written as Parquet to OUTPUT_DIR when given (which must not
+exist yet; the runner never replaces a folder it did not make), otherwise the
 first rows are shown. Jobs that hand tables on also write them under the
 session's workspace (``riskframe.workspace``, or a folder inside the
 checkpoint folder).
@@ -108,7 +109,7 @@ def main(argv: list[str] | None = None) -> None:
     checkpoint_dir(spark)
     out = JOBS[args.job](spark, args.data_dir)
     if args.output_dir:
-        out.write.mode("overwrite").parquet(args.output_dir)
+        out.write.mode("errorifexists").parquet(args.output_dir)
     else:
         out.show(20, truncate=False)
 
