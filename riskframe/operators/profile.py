@@ -258,8 +258,10 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         for b in columns:
             n, sxy, sxx, syy = (F.col(f"`{k}|{a}|{b}`") for k in ("n", "sxy", "sxx", "syy"))
             r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-            r = F.when(F.lit(a == b) & r.isNotNull(), F.lit(1.0)).otherwise(
-                F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
+            # least/greatest skip nulls, so the clamp applies only to defined values.
+            r = (F.when(r.isNull(), F.lit(None).cast("double"))
+                 .when(F.lit(a == b), F.lit(1.0))
+                 .otherwise(F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r))))
             rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("corr")))
     return one.select(F.inline(F.array(*rows)))
 
