@@ -357,22 +357,42 @@ class WoeFit:
             rows, "feature string, bin_id int, lower double, upper double, category string, woe double")
 
 
-def fit_woe(df: DataFrame, features: Sequence[str], text_features: Sequence[str], target: str) -> WoeFit:
-    """Monotonic bins with offset-free WoE for numeric features; per-category WoE for text."""
+WOE_STRATEGIES = ("monotonic", "quantile", "uniform")
+
+
+def fit_woe(df: DataFrame, features: Sequence[str], text_features: Sequence[str], target: str,
+            strategy: str = "monotonic", bins: int = 10) -> WoeFit:
+    """Fit WoE encodings: per-category WoE for text features, and for numeric features
+
+    * ``monotonic`` (default): supervised monotonic bins with offset-free WoE;
+    * ``quantile`` / ``uniform``: ``bins`` equal-frequency or equal-width bins with the
+      offset-smoothed WoE of the categorical table.
+    """
+    if strategy not in WOE_STRATEGIES:
+        raise ValueError(f"unknown binning strategy {strategy!r}; use one of {', '.join(WOE_STRATEGIES)}")
     G, B = target_totals(df, target)
     fit = WoeFit(list(features))
     num = [f for f in features if f not in text_features]
     txt = [f for f in features if f in text_features]
     if num:
         long_df = numeric_long(df, num, target)
-        bins = monotonic_bins(long_df, target)
+        if strategy == "monotonic":
+            fitted = monotonic_bins(long_df, target)
+        elif strategy == "quantile":
+            fitted = quantile_bins(long_df, bins)
+        else:
+            fitted = uniform_bins(long_df, bins)
         for f in num:
             # A feature with no non-null value has no bins; every row encodes to 0.0.
-            bins.setdefault(f, NumericBins([], [], False, None))
-        fit.numeric = bins
-        table = woe_table_monotonic(long_df, {f: b for f, b in bins.items() if b.lower}, target, G, B).collect()
+            fitted.setdefault(f, NumericBins([], [], False, None))
+        fit.numeric = fitted
+        live = {f: b for f, b in fitted.items() if b.lower}
+        if strategy == "monotonic":
+            table = woe_table_monotonic(long_df, live, target, G, B).collect()
+        else:
+            table = with_woe(bin_counts(long_df, live, target), G, B).collect()
         for f in num:
-            fit.numeric_woe[f] = [0.0] * len(bins[f].lower)
+            fit.numeric_woe[f] = [0.0] * len(fitted[f].lower)
         for r in table:
             fit.numeric_woe[r["feature"]][r["bin_id"]] = r["woe"]
     if txt:

@@ -75,3 +75,13 @@ def test_woe_fit_round_trip_and_unseen_values(spark):
     b = probe.select(again.encode("x", F.col("x")).alias("x"), again.encode("t", F.col("t")).alias("t")).collect()
     assert a == b
     assert a[0]["x"] == 0.0 and a[0]["t"] == 0.0 and a[2]["t"] == 0.0
+
+
+def test_woe_strategies(spark):
+    df = spark.createDataFrame([(f"c{i}", float(i), i % 3 == 0 and 1 or 0) for i in range(60)],
+                               "CustomerId string, x double, y int")
+    for strategy in ("monotonic", "quantile", "uniform"):
+        fit = bn.fit_woe(df, ["x"], [], "y", strategy=strategy, bins=4)
+        assert len(fit.numeric_woe["x"]) == len(fit.numeric["x"].lower) > 0
+    with pytest.raises(ValueError):
+        bn.fit_woe(df, ["x"], [], "y", strategy="kmeans")
