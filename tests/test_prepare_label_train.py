@@ -124,3 +124,17 @@ def test_prep_saves_and_reloads(spark, tmp_path):
     a = prep.transform(df).select("features").collect()
     b = loaded.transform(df).select("features").collect()
     assert a == b and loaded.output_names() == ["StdTxnValue"]
+
+
+def test_cross_validation_scores_each_distinct_setting(spark):
+    rng = np.random.default_rng(1)
+    X = rng.normal(size=(200, 2))
+    y = (X[:, 0] + 0.3 * rng.normal(size=200) > 0).astype(int)
+    df = spark.createDataFrame([(f"c{i}", int(y[i]), [float(v) for v in X[i]]) for i in range(200)],
+                               "CustomerId string, is_high_risk int, features array<double>")
+    grid = [{"penalty": "l2", "C": 1.0}, {"penalty": "elasticnet", "C": 1.0, "l1_ratio": 0.0},
+            {"penalty": "l1", "C": 0.01}]
+    aucs = tr.cross_validate(df, grid, tr.logistic_from_setting, None)
+    assert aucs[0] == aucs[1]
+    assert all(0.0 <= a <= 1.0 for a in aucs) and aucs[0] > 0.8
+    assert tr.best_index([0.5, 0.7, 0.7]) == 1
