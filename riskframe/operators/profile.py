@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from riskframe.functions.ordering import prefix_totals
 from riskframe.functions.quantiles import exact_quantiles, long_values
+from riskframe.session import checkpoint_dir
 
 # Simple type names as Spark prints them.
 _TYPE_NAMES = {T.StringType: "string", T.IntegerType: "int", T.LongType: "bigint",
@@ -93,19 +94,37 @@ def duplicate_count(df: DataFrame) -> DataFrame:
         (F.coalesce("rows", F.lit(0)) - F.col("distinct_rows")).alias("duplicates"))
 
 
-def _moments(long_df: DataFrame) -> DataFrame:
-    v = F.col("value")
-    return long_df.groupBy("column_name").agg(
-        F.count(v).alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
+def weighted_values(long_df: DataFrame) -> DataFrame:
+    """(column_name, value, _c): the long values counted per distinct value, checkpointed.
+
+    Every numeric statistic here (moments, quantiles, histograms, whiskers)
+    can be read from this much smaller table, so the raw rows are scanned and
+    shuffled once however many statistics follow.
+    """
+    checkpoint_dir(long_df.sparkSession)
+    return (long_df.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_c"))
+            .checkpoint(eager=True))
+
+
+def _moments(w: DataFrame) -> DataFrame:
+    """count, mean, sample std, min, max per column of a weighted table (two-pass deviation)."""
+    v, c = F.col("value"), F.col("_c")
+    first = w.groupBy("column_name").agg(
+        F.sum(c).alias("count"), (F.sum(v * c) / F.sum(c)).alias("mean"),
         F.min(v).alias("min"), F.max(v).alias("max"))
+    dev = (w.join(F.broadcast(first.select("column_name", F.col("mean").alias("_m"))), "column_name")
+           .groupBy("column_name").agg(F.sum(c * (v - F.col("_m")) * (v - F.col("_m"))).alias("_ss")))
+    return first.join(dev, "column_name").select(
+        "column_name", "count", "mean",
+        F.when(F.col("count") >= 2, F.sqrt(F.col("_ss") / (F.col("count") - 1))).alias("std"), "min", "max")
 
 
 def summary_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """count, mean, sample std, min, p25, p50, p75, max per numeric column."""
     spark = df.sparkSession
-    lv = long_values(df, columns)
-    mom = _moments(lv)
-    q = exact_quantiles(lv, [0.25, 0.5, 0.75]).groupBy("column_name").agg(
+    w = weighted_values(long_values(df, columns))
+    mom = _moments(w)
+    q = exact_quantiles(w, [0.25, 0.5, 0.75], counts=w).groupBy("column_name").agg(
         *[F.max(F.when(F.col("_pi") == i, F.col("quantile"))).alias(n)
           for i, n in enumerate(["p25", "p50", "p75"])])
     names = spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, _pos int")
@@ -115,14 +134,14 @@ def summary_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
                     F.col("max").cast("double")))
 
 
-def _bin_stats(long_df: DataFrame, bins: dict[str, int] | None) -> DataFrame:
+def _bin_stats(w: DataFrame, bins: dict[str, int] | None) -> DataFrame:
     """Per column: n, min, max and the bin count (fixed, or automatic).
 
     Automatic: width = min(range / (log2 n + 1), 2 IQR n^(-1/3)), Sturges alone
     when IQR is 0; k = ceil(range / width), at least 1.
     """
-    mom = _moments(long_df)
-    q = exact_quantiles(long_df, [0.25, 0.75]).groupBy("column_name").agg(
+    mom = _moments(w)
+    q = exact_quantiles(w, [0.25, 0.75], counts=w).groupBy("column_name").agg(
         (F.max(F.when(F.col("_pi") == 1, F.col("quantile")))
          - F.max(F.when(F.col("_pi") == 0, F.col("quantile")))).alias("_iqr"))
     st = mom.join(q, "column_name", "left")
@@ -148,11 +167,13 @@ def equal_width_histogram(long_df: DataFrame, bins: dict[str, int] | None = None
     other groups get the automatic count. Empty bins are kept.
     """
     lv = long_df.withColumnRenamed(group_col, "column_name") if group_col != "column_name" else long_df
-    st = _bin_stats(lv, bins)
-    return _histogram_from_stats(lv, st).withColumnRenamed("column_name", group_col)
+    w = weighted_values(lv)
+    st = _bin_stats(w, bins)
+    return _histogram_from_stats(w, st).withColumnRenamed("column_name", group_col)
 
 
-def _histogram_from_stats(lv: DataFrame, st: DataFrame) -> DataFrame:
+def _histogram_from_stats(w: DataFrame, st: DataFrame) -> DataFrame:
+    """Bin counts of a weighted table ``w`` (column_name, value, _c) against per-column edges."""
     const = F.col("min") == F.col("max")
     lo = F.when(const, F.col("min") - 0.5).otherwise(F.col("min"))
     hi = F.when(const, F.col("max") + 0.5).otherwise(F.col("max"))
@@ -170,9 +191,9 @@ def _histogram_from_stats(lv: DataFrame, st: DataFrame) -> DataFrame:
     # Nudge the arithmetic index onto the bin whose computed edges hold the value.
     idx1 = F.when((F.col("_i0") > 0) & (F.col("value") < lower_of(F.col("_i0"))), F.col("_i0") - 1).otherwise(F.col("_i0"))
     idx2 = F.when((F.col("_i1") < F.col("k") - 1) & (F.col("value") >= upper_of(F.col("_i1"))), F.col("_i1") + 1).otherwise(F.col("_i1"))
-    counted = (lv.join(F.broadcast(edges), "column_name", "inner")
+    counted = (w.join(F.broadcast(edges), "column_name", "inner")
                .withColumn("_i0", idx).withColumn("_i1", idx1).withColumn("bin_id", idx2)
-               .groupBy("column_name", "bin_id").agg(F.count(F.lit(1)).alias("count")))
+               .groupBy("column_name", "bin_id").agg(F.sum("_c").alias("count")))
     all_bins = edges.select("column_name", "_lo", "_hi", "_step", "k",
                             F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("bin_id"))
     return (all_bins.join(counted, ["column_name", "bin_id"], "left")
@@ -186,9 +207,10 @@ def signed_histogram(df: DataFrame, column: str = "Amount", bins: int = 100) ->
     v = F.col(column).cast("double")
     lv = df.select(F.when(v > 0, F.lit("positive")).when(v < 0, F.lit("negative")).alias("column_name"),
                    v.alias("value")).filter(F.col("column_name").isNotNull())
-    st = _moments(lv).select("column_name", "count", F.col("min").cast("double").alias("min"),
+    w = weighted_values(lv)
+    st = _moments(w).select("column_name", "count", F.col("min").cast("double").alias("min"),
                              F.col("max").cast("double").alias("max"), F.lit(bins).alias("k"))
-    return _histogram_from_stats(lv, st).withColumnRenamed("column_name", "sign")
+    return _histogram_from_stats(w, st).withColumnRenamed("column_name", "sign")
 
 
 # exp(-z^2 / 2) is exactly 0.0 in double precision once |z| exceeds about 38.6.
@@ -203,13 +225,14 @@ def density_curve(long_df: DataFrame, points: int = 200, group_col: str = "colum
     exactly zero in double precision), so the work is linear in the values
     rather than values times grid points.
     """
-    lv = long_df.withColumnRenamed(group_col, "series")
-    st = lv.groupBy("series").agg(F.count("value").alias("n"), F.stddev_samp("value").alias("s"),
-                                  F.min("value").alias("mn"), F.max("value").alias("mx"))
+    lv = long_df.withColumnRenamed(group_col, "column_name") if group_col != "column_name" else long_df
+    w = weighted_values(lv)
+    st = _moments(w).select(F.col("column_name").alias("series"), F.col("count").alias("n"),
+                            F.col("std").alias("s"), F.col("min").alias("mn"), F.col("max").alias("mx"))
     st = st.filter((F.col("n") >= 2) & (F.col("s") > 0)).select(
         "series", "n", "mn", "mx", (F.col("s") * F.pow(F.col("n"), F.lit(-0.2))).alias("h"),
         ((F.col("mx") - F.col("mn")) / F.lit(points - 1)).alias("dx"))
-    weighted = lv.groupBy("series", "value").agg(F.count(F.lit(1)).alias("w"))
+    weighted = w.select(F.col("column_name").alias("series"), "value", F.col("_c").alias("w"))
     reach = F.lit(_KERNEL_REACH) * F.col("h")
     first = F.greatest(F.lit(0), F.ceil((F.col("value") - reach - F.col("mn")) / F.col("dx")).cast("int"))
     last = F.least(F.lit(points - 1), F.floor((F.col("value") + reach - F.col("mn")) / F.col("dx")).cast("int"))
@@ -268,19 +291,20 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def box_stats(long_df: DataFrame) -> DataFrame:
     """(column_name, q1, median, q3, iqr, whisker_low, whisker_high, n_low, n_high)."""
-    q = exact_quantiles(long_df, [0.25, 0.5, 0.75]).groupBy("column_name").agg(
+    w = weighted_values(long_df)
+    q = exact_quantiles(w, [0.25, 0.5, 0.75], counts=w).groupBy("column_name").agg(
         *[F.max(F.when(F.col("_pi") == i, F.col("quantile"))).alias(n)
           for i, n in enumerate(["q1", "median", "q3"])])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     v = F.col("value")
-    fences = long_df.join(F.broadcast(q), "column_name").groupBy("column_name").agg(
+    fences = w.join(F.broadcast(q), "column_name").groupBy("column_name").agg(
         F.min(F.when(v >= F.col("q1") - 1.5 * F.col("iqr"), v)).alias("whisker_low"),
         F.max(F.when(v <= F.col("q3") + 1.5 * F.col("iqr"), v)).alias("whisker_high"))
     qf = q.join(fences, "column_name")
-    counts = long_df.join(F.broadcast(qf.select("column_name", "whisker_low", "whisker_high")),
-                          "column_name").groupBy("column_name").agg(
-        F.count_if(v < F.col("whisker_low")).alias("n_low"),
-        F.count_if(v > F.col("whisker_high")).alias("n_high"))
+    counts = w.join(F.broadcast(qf.select("column_name", "whisker_low", "whisker_high")),
+                    "column_name").groupBy("column_name").agg(
+        F.sum(F.when(v < F.col("whisker_low"), F.col("_c")).otherwise(0)).alias("n_low"),
+        F.sum(F.when(v > F.col("whisker_high"), F.col("_c")).otherwise(0)).alias("n_high"))
     return qf.join(counts, "column_name").select(
         "column_name", "q1", "median", "q3", "iqr", "whisker_low", "whisker_high",
         F.col("n_low").cast("long"), F.col("n_high").cast("long"))
