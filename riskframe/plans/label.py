@@ -91,21 +91,31 @@ LABELLED_SCHEMA = T.StructType([
 ])
 
 
+# Read-side stand-in for a quoted empty field, so that it stays apart from an empty (null) field.
+_QUOTED_EMPTY = "\u0000empty\u0000"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Headered CSV folder; text with commas, quotes or line breaks quoted; null as an empty field.
 
-    Empty strings are written quoted so that they read back as empty text,
-    not null; doubles are written in their shortest round-trip form.
+    Empty strings are written as a quoted empty field so that they read back
+    as empty text, not null; blanks around text are kept; doubles are written
+    in their shortest round-trip form.
     """
     (df.write.mode("overwrite").option("header", True).option("nullValue", "")
      .option("emptyValue", '""').option("quoteAll", False).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return (spark.read.schema(schema).option("header", True).option("nullValue", "")
-            .option("emptyValue", "").option("escape", '"').option("multiLine", True)
-            .option("mode", "FAILFAST").csv(path))
+    """Read a folder written by ``write_csv`` with the declared types."""
+    df = (spark.read.schema(schema).option("header", True).option("nullValue", "")
+          .option("emptyValue", _QUOTED_EMPTY).option("escape", '"').option("multiLine", True)
+          .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+          .option("mode", "FAILFAST").csv(path))
+    text = [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
+    return df.withColumns({c: F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)) for c in text})
 
 
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

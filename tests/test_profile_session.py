@@ -59,3 +59,16 @@ def test_written_table_is_reused_until_input_changes(spark, tmp_path):
     assert materialized(spark, "probe", [src], build).first()["s"] == 13
     assert len(calls) == 2
     assert os.path.isdir(src)
+
+
+def test_csv_round_trip_keeps_awkward_text(spark, tmp_path):
+    from riskframe.plans.label import read_csv, write_csv
+    # Made-up text values covering separators, quotes, line breaks, blanks and nulls.
+    rows = [("a,b", 1.0 / 3, 1), ('say "hi"', -0.0, None), ("two\nlines", 1e-300, 3), ("", None, 4),
+            (None, 123456789.123456789, 5), (" padded ", float("inf"), 6)]
+    schema = "t string, x double, n int"
+    df = spark.createDataFrame(rows, schema)
+    path = str(tmp_path / "out")
+    write_csv(df, path)
+    back = read_csv(spark, path, df.schema).collect()
+    assert sorted(map(tuple, back), key=repr) == sorted(rows, key=repr)
