@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.text import distinct, runs, word_ids
 
 SAMPLES = 128
+BLOCK = 2_048  # words whose draws are made at once
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -59,7 +60,10 @@ def signatures(texts: list[str], samples: int = SAMPLES) -> np.ndarray:
     counts, pairs = np.diff(np.r_[starts, len(pairs)]), pairs[starts]
     weighted = counts * len(names) + pairs % len(names)
     different = distinct(weighted)
-    draws = _draws(names[different % len(names)], different // len(names), samples)
+    draws = np.empty((len(different), samples), np.uint64)
+    for i in range(0, len(different), BLOCK):
+        some = different[i:i + BLOCK]
+        draws[i:i + BLOCK] = _draws(names[some % len(names)], some // len(names), samples)
     place, row = np.searchsorted(different, weighted), pairs // len(names)
     ends = np.searchsorted(row, np.arange(len(texts) + 1))
     for i in np.flatnonzero(np.diff(ends)):
