@@ -29,7 +29,7 @@ from riskframe.llm.text import runs
 SPLIT = r"(?V1)'s|'t|'re|'ve|'m|'ll|'d| ?{L}+| ?{N}+| ?[^\s{L}{N}]+|\s+(?!\S)|\s+"
 # White space with the other signs up to the next white space. No token crosses the border between two such stretches.
 STRETCH = r"[{0}]*[^{0}]+|[{0}]+".format("\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000")
-STRETCHES_KEPT = 600_000
+STRETCHES_KEPT = 250_000
 _STRETCH = re.compile(STRETCH)
 
 
