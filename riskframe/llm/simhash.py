@@ -37,19 +37,14 @@ def fingerprints(texts: list[str | None], width: int) -> np.ndarray:
     is one shingle; without words the fingerprint is 0. A bit is set if it is set
     in over half of the shingles' hashes.
     """
-    hashes, ends = [], [0]
-    for text in texts:
-        words = (text or "").encode().lower().split()
-        shingles = map(b" ".join, zip(*(words[i:] for i in range(width)))) if len(words) > width else [b" ".join(words)] if words else []
-        hashes += [xxhash.xxh64_intdigest(s, SEED) for s in shingles]
-        ends.append(len(hashes))
     found = np.zeros(len(texts), np.uint64)
-    bits = np.unpackbits(np.array(hashes, "<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    count = np.diff(ends)
-    full = np.flatnonzero(count)
-    if len(full):
-        ones = np.add.reduceat(bits, np.array(ends[:-1])[full], axis=0, dtype=np.int64)
-        found[full] = np.packbits(ones * 2 > count[full, None], axis=1, bitorder="little").view("<u8")[:, 0]
+    for i, text in enumerate(texts):
+        words = (text or "").encode().lower().split()
+        if words:
+            shingles = map(b" ".join, zip(*(words[k:] for k in range(width)))) if len(words) > width else [b" ".join(words)]
+            hashes = np.fromiter((xxhash.xxh64_intdigest(s, SEED) for s in shingles), "<u8")
+            ones = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0)
+            found[i] = np.packbits(ones * 2 > len(hashes), bitorder="little").view("<u8")[0]
     return found
 
 
