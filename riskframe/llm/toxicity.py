@@ -106,12 +106,14 @@ def fit_words(texts: list[str | None], toxic: np.ndarray, fairness: float = 1.0,
     own = place[r] >= 0
     cr, cc = kept(copy_rows, copy_buckets)
     dr, dc = np.r_[place[r[own]], cr], np.r_[c[own], cc]
-    sign, m = np.r_[np.ones(own.sum()), -np.ones(len(cr))], max(len(other), 1)
-    k = len(chosen)
+    k, m = max(len(chosen), 1), max(len(other), 1)
+    different, entry = np.unique(dr * k + dc, return_inverse=True)
+    sign = np.bincount(entry, np.r_[np.ones(own.sum()), -np.ones(len(cr))], minlength=len(different))
+    dr, dc, sign = different[sign != 0] // k, different[sign != 0] % k, sign[sign != 0]
     weight = np.where(toxic == 1, 0.5 / share, 0.5 / (1 - share))  # either class counts for half
     w, b = np.zeros(k), 0.0
     ahead, ahead_b, t = w, b, 1.0
-    step = 4.0 / weight.max() / (1 + np.bincount(r, minlength=n).mean() + 8 * fairness * bool(len(other)))
+    step = 1 / (weight.max() * (1 + len(r) / n) / 4 + 2 * fairness * len(dr) / m)
     for _ in range(steps):
         error = 0.5 + 0.5 * np.tanh((np.bincount(r, ahead[c], minlength=n) + ahead_b) / 2) - toxic
         error *= weight
@@ -123,7 +125,7 @@ def fit_words(texts: list[str | None], toxic: np.ndarray, fairness: float = 1.0,
         t, before = (1 + np.sqrt(1 + 4 * t * t)) / 2, t
         ahead, ahead_b = new + (before - 1) / t * (new - w), new_b + (before - 1) / t * (new_b - b)
         w, b = new, new_b
-    weights[chosen] = w
+    weights[chosen] = w[:len(chosen)]
     return ToxicityModel(weights, float(b))
 
 
