@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 from riskframe.functions.ordering import prefix_totals
 
 
+MAX_DENOMINATOR = 10_000
+
+
 def long_values(df: DataFrame, columns: Sequence[str], name_col: str = "column_name",
                 value_col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
     """Unpivot ``columns`` into (name, value double) rows, dropping nulls."""
@@ -37,7 +41,8 @@ def exact_quantiles(long_df: DataFrame, probs: Sequence[float], group_col: str =
     """(group, p, quantile, n) for each group of ``long_df`` and each p in ``probs``.
 
     Quantiles interpolate linearly between the order statistics at position
-    (n - 1) p of the group's n non-null values.
+    (n - 1) p of the group's n non-null values. The position is found in whole
+    numbers, with p as a fraction, so that it never lands just beside a value.
     """
     spark = long_df.sparkSession
     vc = counts if counts is not None else value_counts(long_df, group_col, value_col)
@@ -45,17 +50,18 @@ def exact_quantiles(long_df: DataFrame, probs: Sequence[float], group_col: str =
     ranked = ranked.select(group_col, value_col, F.col("_before__c").alias("_start"),
                            (F.col("_before__c") + F.col("_c")).alias("_end"))
     n_by_group = vc.groupBy(group_col).agg(F.sum("_c").alias("n"))
-    prob_df = spark.createDataFrame([(i, float(p)) for i, p in enumerate(probs)], "_pi int, p double")
+    parts = [Fraction(p).limit_denominator(MAX_DENOMINATOR) for p in probs]
+    prob_df = spark.createDataFrame([(i, float(p), f.numerator, f.denominator) for i, (p, f) in enumerate(zip(probs, parts))],
+                                    "_pi int, p double, _up long, _down long")
     targets = (n_by_group.crossJoin(F.broadcast(prob_df))
-               .withColumn("_pos", (F.col("n") - 1) * F.col("p"))
-               .withColumn("_lo", F.floor("_pos").cast("long"))
-               .withColumn("_hi", F.ceil("_pos").cast("long"))
-               .withColumn("_frac", F.col("_pos") - F.col("_lo")))
+               .withColumn("_lo", F.expr("(n - 1) * _up div _down"))
+               .withColumn("_frac", F.expr("(n - 1) * _up % _down / _down"))
+               .withColumn("_hi", F.col("_lo") + F.when(F.col("_frac") > 0, 1).otherwise(0)))
     tl = targets.select(group_col, "_pi", F.col("_lo").alias("_k"), F.lit("lo").alias("_side"))
     th = targets.select(group_col, "_pi", F.col("_hi").alias("_k"), F.lit("hi").alias("_side"))
     t = tl.unionByName(th).withColumnRenamed(group_col, "_g")
-    # Equi-join on the group; the range condition picks the value holding position k.
-    hit = (ranked.join(t, (F.col(group_col) == F.col("_g")) & (F.col("_k") >= F.col("_start"))
+    # The positions are two for each group and p, so they go to the values; the range condition picks the value holding position k.
+    hit = (ranked.join(F.broadcast(t), (F.col(group_col) == F.col("_g")) & (F.col("_k") >= F.col("_start"))
                        & (F.col("_k") < F.col("_end")), "inner")
            .select(group_col, "_pi", "_side", value_col))
     picked = hit.groupBy(group_col, "_pi").agg(

@@ -37,6 +37,8 @@ def _split_matrix(matrix: DataFrame) -> tuple[DataFrame, DataFrame]:
     s = tr.stratified_split(matrix, TEST_SHARE, SEED).persist()
     return s.filter(F.col("split") == "train"), s.filter(F.col("split") == "test")
 
+TOLERANCE = 1e-12  # leaves coefficients within 1e-4 of the optimum
+
 
 def _save(model, spark: SparkSession, name: str) -> str:
     path = workspace(spark, "models", name)
@@ -48,7 +50,7 @@ def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """L2 logistic regression (C = 1) on every logit-matrix row; coefficients by term."""
     m = logit_matrix(spark, data_dir)
     names = pr.LOGIT_SCALED + [f"{f}_woe" for f in pr.WOE_FEATURES]
-    model = tr.fit(tr.logistic(1.0, 0.0, m.count(), tol=1e-10), m)
+    model = tr.fit(tr.logistic(1.0, 0.0, m.count(), tol=TOLERANCE), m)
     _save(model, spark, "logistic_regression")
     rows = [(0, "intercept", float(model.intercept))]
     rows += [(i + 1, n, float(c)) for i, (n, c) in enumerate(zip(names, model.coefficients.toArray()))]
@@ -72,7 +74,7 @@ def train_gbm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _logit_test_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _split_matrix(logit_matrix(spark, data_dir))
-    model = tr.fit(tr.logistic(1.0, 0.0, train.count()), train)
+    model = tr.fit(tr.logistic(1.0, 0.0, train.count(), tol=TOLERANCE), train)
     return tr.predict(model, test, ["CustomerId"])
 
 

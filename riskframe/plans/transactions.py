@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskframe.operators import customer as cust
 from riskframe.session import materialized, table_path, workspace
 from riskframe.sources.transactions import (
-    clean_transactions, quarantined_transactions, read_raw_transactions, write_table,
+    RAW_COLUMNS, clean_transactions, quarantined_transactions, read_raw_transactions, write_table,
     with_parsed_time)
 
 TXN_TABLE = "payment_txns"
@@ -23,8 +23,9 @@ def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw_transactions(spark, table_path(data_dir, TXN_TABLE))
 
 
-def usable_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_transactions(raw_transactions(spark, data_dir))
+def usable_transactions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Clean transactions with TransactionId and the given columns, by default all."""
+    return clean_transactions(raw_transactions(spark, data_dir), columns or RAW_COLUMNS)
 
 
 def parse_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,32 +50,37 @@ def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    txns = usable_transactions(spark, data_dir)
-    return cust.time_features(txns.select("TransactionId", "TransactionStartTime"))
+    return cust.time_features(usable_transactions(spark, data_dir, "TransactionStartTime"))
 
 
 def customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cust.customer_spend(usable_transactions(spark, data_dir))
+    return cust.customer_spend(usable_transactions(
+        spark, data_dir, "CustomerId", "Amount", "Value"))
 
 
 def customer_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cust.customer_diversity(usable_transactions(spark, data_dir))
+    return cust.customer_diversity(usable_transactions(
+        spark, data_dir, "CustomerId", "ProductId", "ProductCategory", "ChannelId"))
 
 
 def customer_preferences(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cust.customer_preferences(usable_transactions(spark, data_dir))
+    return cust.customer_preferences(usable_transactions(
+        spark, data_dir, "CustomerId", "ProviderId", "ChannelId", "TransactionStartTime", "PricingStrategy"))
 
 
 def customer_fraud_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cust.customer_fraud_count(usable_transactions(spark, data_dir))
+    return cust.customer_fraud_count(usable_transactions(
+        spark, data_dir, "CustomerId", "FraudResult"))
 
 
 def customer_recency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cust.customer_recency(usable_transactions(spark, data_dir))
+    return cust.customer_recency(usable_transactions(
+        spark, data_dir, "CustomerId", "TransactionStartTime"))
 
 
 def customer_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cust.customer_weekday(usable_transactions(spark, data_dir))
+    return cust.customer_weekday(usable_transactions(
+        spark, data_dir, "CustomerId", "TransactionStartTime"))
 
 
 def customer_table(spark: SparkSession, data_dir: str) -> DataFrame:

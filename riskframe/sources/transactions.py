@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,16 +54,19 @@ def with_parsed_time(raw: DataFrame) -> DataFrame:
     return raw.withColumn("_parsed_time", parse_utc_time(F.col("TransactionStartTime")))
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
+def clean_transactions(raw: DataFrame, columns: Sequence[str] = RAW_COLUMNS) -> DataFrame:
     """Usable transactions: parseable time, one row per TransactionId.
 
+    Only TransactionId and ``columns`` are read, shuffled and returned.
+
     Repeated deliveries are identical rows, so any copy serves; the usable
     filter runs before the de-duplication shuffle, which is keyed on the
     evenly spread TransactionId, never on the customer.
     """
     parsed = with_parsed_time(raw).filter(F.col("_parsed_time").isNotNull())
-    clean = parsed.withColumn("TransactionStartTime", F.col("_parsed_time")).select(*RAW_COLUMNS)
-    # Rows equal in TransactionId are identical copies, so whole-row DISTINCT collapses them:
+    clean = parsed.withColumn("TransactionStartTime", F.col("_parsed_time")).select(
+        *dict.fromkeys(["TransactionId", *columns]))
+    # Rows equal in TransactionId are identical copies, so DISTINCT over any of their columns collapses them:
     # a hash aggregate with map-side combining, no sort, spread by the hash of the whole row.
     return clean.distinct()
 

@@ -8,11 +8,11 @@ scores sink, invalid ones to the reject sink. Each sink has its own
 checkpoint, so a stop and restart resumes from the committed progress with
 neither loss nor repeats (file sinks commit each micro-batch exactly once).
 
-Repeated deliveries are identical rows, so they carry the same received_at.
-``dropDuplicatesWithinWatermark`` on request_id removes them while keeping
-only a bounded window of keys in state; the watermark delay is generous
-compared with how far out of order files may land, so no request is dropped
-for lateness.
+A request delivered again, at any later time, is told by its request_id and not
+scored twice. The state therefore holds one id for each request ever scored and
+has no watermark, so that no request is dropped for lateness. For long-running
+streams, set the session's state store provider to RocksDB, which keeps the ids
+on disk.
 """
 
 from __future__ import annotations
@@ -41,19 +41,18 @@ class StreamPaths:
     checkpoint: str
 
 
-def request_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1,
-                   dedup_delay: str = "1 day") -> DataFrame:
+def request_stream(spark: SparkSession, landing: str, max_files_per_trigger: int = 1) -> DataFrame:
     """Distinct requests read from Parquet files in ``landing`` as they appear."""
     src = (spark.readStream.schema(REQUEST_SCHEMA)
            .option("maxFilesPerTrigger", max_files_per_trigger)
            .parquet(landing))
-    return src.withWatermark("received_at", dedup_delay).dropDuplicatesWithinWatermark(["request_id"])
+    return src.dropDuplicates(["request_id"])
 
 
 def start_scoring(spark: SparkSession, card: Scorecard, paths: StreamPaths, available_now: bool = True,
-                  max_files_per_trigger: int = 1, dedup_delay: str = "1 day") -> list[StreamingQuery]:
+                  max_files_per_trigger: int = 1) -> list[StreamingQuery]:
     """Start the scores and rejects queries; ``available_now`` stops them once the landed files are done."""
-    decoded = decode_requests(request_stream(spark, paths.landing, max_files_per_trigger, dedup_delay))
+    decoded = decode_requests(request_stream(spark, paths.landing, max_files_per_trigger))
     valid = decoded.filter(F.col("is_valid"))
     scores = card.apply(valid, ["request_id", "customer_ref", "received_at"]).select(*SCORE_COLUMNS)
     rejects = decoded.filter(~F.col("is_valid")).select(*REJECT_COLUMNS)

@@ -81,3 +81,16 @@ def test_weekday_is_monday_zero(spark):
     raw = _raw(spark, [{"TransactionStartTime": "2025-01-06T12:00:00Z"}])
     assert cust.customer_weekday(clean_transactions(raw)).first()["PreferredDayOfWeek"] == 0
     assert dt.date(2025, 1, 6).weekday() == 0
+
+
+def test_customer_jobs_read_only_their_columns(spark, small_dir):
+    from riskframe.plans import transactions
+    plan = transactions.customer_fraud_count(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert "FraudResult" in plan and "SubscriptionId" not in plan.split("Relation")[0]
+
+
+def test_quantile_position_on_a_value_is_that_value(spark):
+    from riskframe.functions.quantiles import exact_quantiles
+    rows = spark.range(91).selectExpr("'x' AS column_name", "CAST(id AS DOUBLE) AS value")
+    found = {r["_pi"]: r["quantile"] for r in exact_quantiles(rows, [i / 10 for i in range(11)]).collect()}
+    assert found == {i: 9.0 * i for i in range(11)}
