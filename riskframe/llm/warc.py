@@ -2,7 +2,8 @@
 
 Each file of an archive is a partition. The reader parses the headers of a record
 first; conditions on the record type and on other header columns are pushed down
-to it, and the content of records that they rule out is skipped without a look.
+to it, and the content of records that they rule out is skipped: in a plain file
+without reading it, in a compressed one after unpacking.
 """
 
 from __future__ import annotations
@@ -125,21 +126,21 @@ class WarcReader(DataSourceReader):
 
 
 class WarcWriter(DataSourceArrowWriter):
-    """Each task writes a file under a name of its own; the listing that commits the job names those that count."""
+    """Each task writes a file, with every record compressed by itself, under a name of its own; the listing that commits the job names those that count."""
 
     def __init__(self, folder: str):
         self.folder = folder
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         store, top = fs.FileSystem.from_uri(self.folder)
-        name, out = f"{uuid.uuid4().hex}.warc", None
+        name, out = f"{uuid.uuid4().hex}.warc.gz", None
         try:
             for batch in iterator:
                 if batch.num_rows and out is None:
                     store.create_dir(top, recursive=True)
                     out = store.open_output_stream(f"{top}/{name}")
                 for row in batch.to_pylist():
-                    out.write(record(row))
+                    out.write(gzip.compress(record(row), 1, mtime=0))
         finally:
             if out is not None:
                 out.close()
