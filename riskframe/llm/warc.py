@@ -138,7 +138,7 @@ class WarcWriter(DataSourceArrowWriter):
             for batch in iterator:
                 if batch.num_rows and out is None:
                     store.create_dir(top, recursive=True)
-                    out = store.open_output_stream(f"{top}/{name}")
+                    out = store.open_output_stream(f"{top}/{name}", compression=None)  # records are compressed one by one
                 for row in batch.to_pylist():
                     out.write(gzip.compress(record(row), 1, mtime=0))
         finally:
