@@ -1,8 +1,9 @@
 """Benchmark decontamination: find the word sequences of test items in documents.
 
 Every run of ``WINDOW`` words of a test item is a window; a shorter item is one
-window. The set of windows is broadcast as a hash table and each run of words of
-the documents is looked up in it, which also compares the words themselves.
+window. The hashes of all windows mark slots of a broadcast table of fixed size.
+Each run of words of the documents is looked up there, and those that meet a
+marked slot are then compared with the windows word by word.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # Windows that a broadcast table may hold: some hundred MB. A larger set is joined by a shuffle instead.
 BROADCAST_WINDOWS = 1_000_000
+# Slots of the table of hashes, a byte each. More windows than slots only mean more runs of words to compare.
+SLOTS = 1 << 20
 
 
 def words(text: str) -> Column:
@@ -24,12 +27,26 @@ def words(text: str) -> Column:
     return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), CAPITALS, SMALL), F.lit(WORD), F.lit(0))
 
 
-def windows(own: str, length: Column | int) -> Column:
-    """(length, start, window) of each run of ``length`` words of the array column ``own``."""
+def _starts(own: str, length: Column | int) -> Column:
+    """Places, from 1, at which ``length`` words of the array column ``own`` begin."""
     last = F.size(own) - length + 1
-    starts = F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
-    return F.transform(starts, lambda i: F.struct(
-        (length if isinstance(length, Column) else F.lit(length)).alias("length"), i.alias("start"), F.array_join(F.slice(own, i, length), " ").alias("window")))
+    return F.when(last > 0, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+
+
+def _window(own: str, start: Column, length: Column | int) -> Column:
+    return F.array_join(F.slice(own, start, length), " ")
+
+
+def _slot(run: Column) -> Column:
+    return F.pmod(F.xxhash64(run), F.lit(SLOTS)).cast("int")
+
+
+def _marked(sought: DataFrame) -> Column:
+    """``SLOTS`` bytes, 1 where the hash of a window falls. The driver sees at most as many numbers."""
+    marked = bytearray(SLOTS)
+    for row in sought.select(_slot(F.split("window", " ")).alias("slot")).distinct().toLocalIterator():
+        marked[row.slot] = 1
+    return F.lit(bytes(marked))
 
 
 def find_items(documents: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -44,22 +61,26 @@ def find_items(documents: DataFrame, items: DataFrame, window: int = WINDOW) ->
     checkpoint_dir(items.sparkSession)
     tests = items.select(F.col("item_id").cast("string"), words("text").alias("own")).where(F.size("own") > 0)
     length = F.least(F.size("own"), F.lit(window))
-    sought = (tests.select("item_id", length.alias("length"), F.explode(windows("own", length)["window"]).alias("window"))
+    sought = (tests.select("item_id", length.alias("length"), F.explode(F.transform(_starts("own", length), lambda i: _window("own", i, length))).alias("window"))
               .groupBy("length", "window").agg(F.collect_set("item_id").alias("items")).checkpoint())
     lengths = {r.length: r["count"] for r in sought.groupBy("length").count().collect()}  # at most `window` rows
+    marked = _marked(sought)
     if sum(lengths.values()) <= BROADCAST_WINDOWS:
         sought = F.broadcast(sought)
+    likely = F.array().cast("array<struct<length:int,start:int,window:string>>")
+    for n in sorted(lengths):
+        met = F.filter(_starts("own", n), lambda i: F.substring(marked, _slot(F.slice("own", i, n)) + 1, F.lit(1)) == F.lit(b"\x01"))
+        likely = F.concat(likely, F.transform(met, lambda i: F.struct(F.lit(n).alias("length"), i.alias("start"), _window("own", i, n).alias("window"))))
+    # The texts are read once; what is kept of them is small.
+    read = (documents.select("doc_id", F.xxhash64("text").alias("content"), words("text").alias("own"))
+            .select("doc_id", "content", F.size("own").cast("long").alias("n_words"), likely.alias("likely")).checkpoint())
     # Equal rows share a key, so their hits are counted once and joined to each of them.
-    read = documents.select("doc_id", F.xxhash64("text").alias("content"), words("text").alias("own"))
-    none = F.array().cast("array<struct<length:int,start:int,window:string>>")
-    every = F.concat(none, *[windows("own", n) for n in sorted(lengths)])
-    hits = (read.select("doc_id", "content", F.inline(every)).join(sought, ["length", "window"])
+    hits = (read.select("doc_id", "content", F.inline("likely")).join(sought, ["length", "window"])
             .select("doc_id", "content", "items", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("word")))
     found = (hits.groupBy("doc_id", "content", "word").agg(F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
              .groupBy("doc_id", "content").agg(F.count("*").alias("n_hit"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids")))
     found = found.select(F.col("doc_id").alias("hit_id"), F.col("content").alias("hit_content"), "n_hit", "item_ids")
-    sizes = read.select("doc_id", "content", F.size("own").cast("long").alias("n_words"))
-    return (sizes.join(found, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("content") == F.col("hit_content")), "left")
+    return (read.select("doc_id", "content", "n_words").join(found, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("content") == F.col("hit_content")), "left")
             .select("doc_id", "content", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
                     F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids")))
 
