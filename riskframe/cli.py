@@ -57,6 +57,8 @@ JOBS: dict[str, Job] = {
     "compare_models": evaluation.compare_models,
     "request_ingest": scoring.request_ingest,
     "score_batch": scoring.score_batch,
+    "explain_scores": scoring.explain_scores,
+    "feature_drift": scoring.feature_drift,
     "score_customers_from_transactions": scoring.score_customers_from_transactions,
     "woe_apply_categorical": scoring.woe_apply_categorical,
     "woe_apply_numeric": scoring.woe_apply_numeric,
@@ -95,6 +97,8 @@ JOBS: dict[str, Job] = {
     "predict_class": models.predict_class,
     "predict_probability": models.predict_probability,
     "train_evaluate_register": models.train_evaluate_register,
+    "retrain_and_score": models.retrain_and_score,
+    "leakage_audit": models.leakage_audit,
 }
 
 

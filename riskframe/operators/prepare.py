@@ -143,18 +143,19 @@ class FeaturePrepEstimator(Estimator, DefaultParamsReadable, DefaultParamsWritab
 
     kind = Param(Params._dummy(), "kind", "logit or tree", typeConverter=TypeConverters.toString)
     labelCol = Param(Params._dummy(), "labelCol", "0/1 target", typeConverter=TypeConverters.toString)
+    exclude = Param(Params._dummy(), "exclude", "features to leave out", typeConverter=TypeConverters.toListString)
 
-    def __init__(self, kind: str = "logit", labelCol: str = "is_high_risk"):
+    def __init__(self, kind: str = "logit", labelCol: str = "is_high_risk", exclude: Sequence[str] = ()):
         super().__init__()
-        self._setDefault(kind="logit", labelCol="is_high_risk")
-        self._set(kind=kind, labelCol=labelCol)
+        self._setDefault(kind="logit", labelCol="is_high_risk", exclude=[])
+        self._set(kind=kind, labelCol=labelCol, exclude=list(exclude))
 
     def _fit(self, dataset: DataFrame) -> FeaturePrep:
         kind = self.getOrDefault(self.kind)
         if kind == "logit":
-            state = fit_logit_state(dataset, self.getOrDefault(self.labelCol))
+            state = fit_logit_state(dataset, self.getOrDefault(self.labelCol), self.getOrDefault(self.exclude))
         elif kind == "tree":
-            state = fit_tree_state(dataset)
+            state = fit_tree_state(dataset, self.getOrDefault(self.exclude))
         else:
             raise ValueError(f"unknown preparation kind {kind!r}; use 'logit' or 'tree'")
         return FeaturePrep(state=json.dumps(state))
@@ -166,19 +167,23 @@ def _scaled_state(df: DataFrame, columns: Sequence[str]) -> list[dict]:
     return [{"name": c, "median": med[c], "mean": sc[c][0], "std": sc[c][1]} for c in columns]
 
 
-def fit_tree_state(df: DataFrame) -> dict:
-    scaled = _scaled_state(df, NUMERIC_PREP)
-    modes = fit_modes(df, CATEGORICAL_PREP)
-    levels = fit_levels(df.select(*impute_mode(df, modes)), CATEGORICAL_PREP)
-    onehot = [{"feature": c, "mode": modes[c], "levels": levels[c]} for c in CATEGORICAL_PREP]
-    outputs = [*NUMERIC_PREP, *[indicator_name(o["feature"], lv) for o in onehot for lv in o["levels"]]]
-    return {"kind": "tree", "inputs": [*NUMERIC_PREP, *CATEGORICAL_PREP], "scaled": scaled,
+def fit_tree_state(df: DataFrame, exclude: Sequence[str] = ()) -> dict:
+    numeric = [c for c in NUMERIC_PREP if c not in exclude]
+    categorical = [c for c in CATEGORICAL_PREP if c not in exclude]
+    scaled = _scaled_state(df, numeric) if numeric else []
+    modes = fit_modes(df, categorical) if categorical else {}
+    levels = fit_levels(df.select(*impute_mode(df, modes)), categorical) if categorical else {}
+    onehot = [{"feature": c, "mode": modes[c], "levels": levels[c]} for c in categorical]
+    outputs = [*numeric, *[indicator_name(o["feature"], lv) for o in onehot for lv in o["levels"]]]
+    return {"kind": "tree", "inputs": [*numeric, *categorical], "scaled": scaled,
             "onehot": onehot, "outputs": outputs}
 
 
-def fit_logit_state(df: DataFrame, label: str) -> dict:
-    scaled = _scaled_state(df, LOGIT_SCALED)
-    woe = fit_woe(df, WOE_FEATURES, TEXT_CATEGORICAL, label)
-    outputs = [*LOGIT_SCALED, *[f"{f}_woe" for f in WOE_FEATURES]]
-    return {"kind": "logit", "inputs": [*LOGIT_SCALED, *WOE_FEATURES], "scaled": scaled,
+def fit_logit_state(df: DataFrame, label: str, exclude: Sequence[str] = ()) -> dict:
+    plain = [c for c in LOGIT_SCALED if c not in exclude]
+    encoded = [c for c in WOE_FEATURES if c not in exclude]
+    scaled = _scaled_state(df, plain) if plain else []
+    woe = fit_woe(df, encoded, TEXT_CATEGORICAL, label)
+    outputs = [*plain, *[f"{f}_woe" for f in encoded]]
+    return {"kind": "logit", "inputs": [*plain, *encoded], "scaled": scaled,
             "woe": woe.to_json(), "outputs": outputs}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +16,15 @@ from riskframe.operators import train as tr
 from riskframe.operators.binning import WoeFit
 from riskframe.plans.features import logit_matrix, tree_matrix
 from riskframe.plans.label import LABEL, proxy_label
-from riskframe.session import workspace
+from riskframe.plans.scoring import load_scorecard, write_scores
+from riskframe.session import table_path, workspace
 from riskframe.sources import model_tables as mt
 from riskframe.sources.transactions import write_table
 
 SEED = 42
 TEST_SHARE = 0.2
+# The features from which the proxy label is derived.
+LABEL_INPUTS = ("Recency", "TxnCount", "GrossVolume")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +154,20 @@ def scorecard_tables(spark: SparkSession, prep: pr.FeaturePrep, coefficients, in
     return terms_df, bins_df
 
 
+def register_scorecard(spark: SparkSession, data_dir: str, prep: pr.FeaturePrep, model) -> str:
+    """Save a fitted preparation and logistic model as the next version, beside the earlier ones.
+
+    Returns the folder of the tables, which ``load_scorecard`` reads.
+    """
+    terms, bins = mt.read_terms(spark, data_dir), mt.read_bins(spark, data_dir)
+    new_terms, new_bins = scorecard_tables(spark, prep, model.coefficients.toArray(), model.intercept,
+                                           mt.current_version(terms) + 1)
+    folder = workspace(spark, "scoring_model")
+    write_table(terms.unionByName(new_terms), table_path(folder, mt.TERMS_TABLE))
+    write_table(bins.unionByName(new_bins), table_path(folder, mt.BINS_TABLE))
+    return folder
+
+
 def train_evaluate_register(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stratified 80/20 split; tuned logistic regression and random forest, each with its
     preparation fitted on training rows only; test metrics, run log, saved models, and the
@@ -183,10 +201,32 @@ def train_evaluate_register(spark: SparkSession, data_dir: str) -> DataFrame:
                 workspace(spark, "holdout_predictions", run_id))
     _save(logit, spark, "registered/logistic_regression")
     _save(PipelineModel(stages=[tree_prep, forest]), spark, "registered/random_forest")
-    terms = mt.read_terms(spark, data_dir)
-    version = mt.current_version(terms) + 1
-    t_df, b_df = scorecard_tables(spark, logit.stages[0], logit.stages[1].coefficients.toArray(),
-                                  logit.stages[1].intercept, version)
-    write_table(t_df, workspace(spark, "scoring_model", "terms"))
-    write_table(b_df, workspace(spark, "scoring_model", "bins"))
+    register_scorecard(spark, data_dir, *logit.stages)
     return runs
+
+
+def retrain_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refit the logistic model on all labelled customers, save it as the next version and score all requests with it."""
+    labelled = proxy_label(spark, data_dir)
+    prep = _logit_prep(labelled)
+    model = tr.fit(tr.logistic(1.0, 0.0, labelled.count(), tol=TOLERANCE), prep.transform(labelled))
+    saved = load_scorecard(spark, register_scorecard(spark, data_dir, prep, model))
+    return write_scores(spark, data_dir, saved, "retrained").select("request_id", "model_version", "probability", "prediction")
+
+
+def leakage_audit(spark: SparkSession, data_dir: str, exclude: Sequence[str] = LABEL_INPUTS) -> DataFrame:
+    """Test metrics of the logistic model with all inputs and without ``exclude``, by default those that define the label."""
+    split = tr.stratified_split(proxy_label(spark, data_dir), TEST_SHARE, SEED)
+    train, test = split.filter("split = 'train'"), split.filter("split = 'test'")
+    n_train, n_test = train.count(), test.count()
+    sizes, scored = [], []
+    for name, left_out in (("all", ()), ("without_label_inputs", exclude)):
+        prep = pr.FeaturePrepEstimator(kind="logit", labelCol=LABEL, exclude=left_out).fit(train)
+        model = tr.fit(tr.logistic(1.0, 0.0, n_train, tol=TOLERANCE), prep.transform(train))
+        sizes.append((name, len(prep.output_names()), n_test))
+        scored.append(tr.predict(model, prep.transform(test), ["CustomerId", LABEL]).withColumn("feature_set", F.lit(name)))
+    metrics = ev.classification_metrics(scored[0].unionByName(scored[1]), ["feature_set"])
+    path = workspace(spark, "leakage_audit")
+    write_table(spark.createDataFrame(sizes, "feature_set string, n_features int, n_test bigint").join(metrics, "feature_set")
+                .select("feature_set", "n_features", "n_test", "accuracy", "precision", "recall", "f1", "roc_auc"), path)
+    return spark.read.parquet(path)
