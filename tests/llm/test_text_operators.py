@@ -154,6 +154,64 @@ def test_licenses(spark):
     assert found == {0: ["Apache-2.0", "MIT"], 1: ["CC-BY-NC-4.0"], 2: [], 3: [], 4: ["MIT"]}
 
 
+def test_licenses_of_wrapped_headers(spark):
+    apache = """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     https://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software"""
+    gnu = """/* {0} is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {1} Public
+ * License as published by the Free Software Foundation; either
+ * version {2} of the License, or (at your option) any later version.
+ *
+ * {0} is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. */"""
+    mit = """Copyright (c) 2020 Someone
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE"""
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+    endorse = """
+3. Neither the name of the Some University nor the names of its contributors may be
+   used to endorse or promote products derived from this software without
+   specific prior written permission."""
+    isc = """// Permission to use, copy, modify, and/or distribute this software for any
+// purpose with or without fee is hereby granted, provided that the above
+// copyright notice and this permission notice appear in all copies."""
+    mpl = """dnl This Source Code Form is subject to the terms of the Mozilla Public
+dnl License, v. 2.0. If a copy of the MPL was not distributed with this"""
+    expected = [(apache, "Apache-2.0"), (gnu.format("This program", "General", "3"), "GPL-3.0-or-later"), (gnu.format("Tool", "General", "2"), "GPL-2.0-or-later"),
+                (gnu.format("This library", "Lesser General", "2.1"), "LGPL-2.1-or-later"), (gnu.format("This program", "Affero General", "3"), "AGPL-3.0-or-later"),
+                (mit, "MIT"), (bsd, "BSD-2-Clause"), (bsd + endorse, "BSD-3-Clause"), (isc, "ISC"), (mpl, "MPL-2.0"),
+                ("This project is licensed under the MIT License - see the LICENSE file for details.", "MIT"),
+                ("This work is licensed under a Creative Commons\nAttribution-ShareAlike 4.0 International License.", "CC-BY-SA-4.0"),
+                ("It is not\tlicensed under the MIT License.", None)]
+    rows = spark.createDataFrame([(i, f"Intro\n\n{t}\n\nint x;") for i, (t, _) in enumerate(expected)], "doc_id long, text string")
+    found = {r.doc_id: r.licenses for r in licenses.scan_licenses(rows).collect()}
+    assert found == {i: [name] if name else [] for i, (_, name) in enumerate(expected)}
+
+
 def test_near_groups_equal_brute_force(spark, documents, monkeypatch):
     monkeypatch.setattr(simhash, "PART", 100)
     r = np.random.default_rng(1)
