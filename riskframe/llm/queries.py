@@ -39,7 +39,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credentials in each document: counts and places by kind, and those that only one source holds as kind ``live``."""
+    """Credentials in each document: counts and places by kind, and those that are no widely copied examples as kind ``live``."""
     found = secrets.scan_secrets(table(spark, data_dir, "documents"))
     shown = lambda s: F.concat_ws(":", s["name"], s["start"], s["stop"])
     live = F.transform("live", lambda s: F.struct(s["start"].alias("start"), F.lit(len(secrets.PATTERNS)).alias("kind"), s["stop"].alias("stop"), F.lit("live").alias("name")))

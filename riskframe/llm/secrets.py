@@ -1,8 +1,9 @@
 """Secret scan: find credentials in texts and tell live ones from widely copied examples.
 
 Three patterns find candidates. Every candidate value is then counted over the
-whole corpus by the repositories and owners that hold it: a key from a manual
-turns up everywhere, a real one stays with its owner.
+whole corpus by the repositories and owners that hold it, with copies of a text
+counted once: a key from a manual turns up everywhere, a real one in few texts or
+with few owners, even where its text was copied.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ PATTERNS = {
     "access": (r"AKIA[A-Z0-9]{12,}", 0, 16),
     "hex": (r"[0-9a-f]{32,}", 0, 32),
 }
-MAX_OWNERS = 1
+# A value is an example if more repositories and also more owners than these hold it.
+MAX_REPOSITORIES, MAX_OWNERS = 9, 4
 MIN_DIFFERENT = 8
 
 _SPAN = "struct<start:int,kind:int,stop:int,name:string,value:string>"
@@ -46,28 +48,32 @@ def find_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[_spans(text, i, name, *how) for i, (name, how) in enumerate(PATTERNS.items())]))
 
 
-def scan_secrets(documents: DataFrame, repository: str = "doc_id", owner: str = "source", max_owners: int = MAX_OWNERS) -> DataFrame:
+def scan_secrets(documents: DataFrame, repository: str = "doc_id", owner: str = "source", max_repositories: int = MAX_REPOSITORIES,
+                 max_owners: int = MAX_OWNERS) -> DataFrame:
     """Candidates of every document, and which of them are live.
 
     Returns (doc_id, content, spans, live) for every row, where ``content`` is a
     hash of the text. ``spans`` are all candidates; ``live`` are the places of the
-    values that at most ``max_owners`` owners hold and that look random: a digit
-    and ``MIN_DIFFERENT`` different characters. Null texts have no candidates; a
-    null owner or repository counts as one more of its kind; repeated rows count
-    once and are returned each. Other columns are not read.
+    values that look random, with a digit and ``MIN_DIFFERENT`` different characters,
+    and that at most ``max_repositories`` repositories or at most ``max_owners`` owners
+    hold. So a value that a single owner repeats stays live. Equal texts count once,
+    for one of their owners. Null texts have no candidates; a null owner or repository
+    counts as one more of its kind; repeated rows are returned each. Other columns are
+    not read.
     """
     checkpoint_dir(documents.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    base = documents.select("doc_id", F.xxhash64("text").alias("content"), F.col(repository).cast("string").alias("repository"),
-                            F.col(owner).cast("string").alias("owner"), find_spans(text).alias("spans")).checkpoint()
+    base = documents.select("doc_id", F.xxhash64("text").alias("content"), F.xxhash64(F.col(repository).cast("string")).alias("repository"),
+                            F.xxhash64(F.col(owner).cast("string")).alias("owner"), find_spans(text).alias("spans")).checkpoint()
     found = base.select("doc_id", "content", "repository", "owner", F.explode("spans").alias("span")).withColumn("value", F.xxhash64("span.value"))
     value = F.col("span.value")
     random = value.rlike("[0-9]") & (F.size(F.array_distinct(F.split(value, ""))) >= MIN_DIFFERENT)
     # Counted level by level, so that each step adds up partial counts of a value however many copies it has.
-    spread = (found.groupBy("value", "owner", "repository").agg(F.max(random).alias("random"))
+    spread = (found.groupBy("value", "content").agg(F.max(random).alias("random"), F.min(F.struct("owner", "repository")).alias("held"))
+              .groupBy("value", "held.owner", "held.repository").agg(F.max("random").alias("random"))
               .groupBy("value", "owner").agg(F.max("random").alias("random"), F.count("*").alias("repositories"))
               .groupBy("value").agg(F.max("random").alias("random"), F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
-    own = spread.where(F.col("random") & (F.col("owners") <= max_owners)).select("value", "repositories")
+    own = spread.where(F.col("random") & ((F.col("repositories") <= max_repositories) | (F.col("owners") <= max_owners))).select("value", "repositories")
     place = F.struct((F.col("span.stop") - F.length("span.value")).alias("start"), F.col("span.stop").alias("stop"), "repositories")
     live = (found.join(own, "value").select(F.col("doc_id").alias("live_id"), F.col("content").alias("live_content"), place.alias("place"))
             .groupBy("live_id", "live_content").agg(F.array_sort(F.collect_set("place")).alias("live")))

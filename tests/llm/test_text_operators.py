@@ -97,7 +97,15 @@ def test_secrets_equal_python_and_live_ones_are_masked(spark, documents):
     clean = secrets.redact(shared)
     assert clean.columns == documents.columns and clean.count() == shared.count()
     text = clean.where("doc_id = 9").first().text
-    assert TOKEN not in text and KEY in text  # the key has two owners
+    assert TOKEN not in text and KEY in text  # the key has too few different characters
+
+
+def test_only_widely_spread_values_are_examples(spark):
+    # Made-up keys: one in a text that many sources copied, one in many texts of one source, one in many texts of many sources.
+    copied, repeated, example = ("AKIA" + f"{c}7X2K9M4" * 2 for c in "ABC")
+    rows = [(f"key {copied}", f"s{i}") for i in range(20)] + [(f"{i} {repeated}", "s0") for i in range(20)] + [(f"{i} {example}", f"s{i}") for i in range(20)]
+    found = secrets.scan_secrets(spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, source string"))
+    assert {r.doc_id for r in found.where(F.size("live") > 0).collect()} == set(range(40))
 
 
 def test_monotone_lists():
