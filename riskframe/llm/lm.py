@@ -1,13 +1,15 @@
 """Word language model in compact memory-mapped tries.
 
-The model counts each word and each pair of words that follow each other. Words
-are dealt to shards by hash; a shard is a trie of two levels. The first level
-holds the words, their counts and pointers into the second, where each word's
-successors lie next to each other with quantised probabilities, numbered
-relative to the word before. All of these are ascending lists in Elias-Fano form.
-
-The probability of a word is its discounted share among the successors of the
-word before, plus the mass that the discount left over times its overall share.
+The model counts each word, and each pair and triple of words that follow each
+other. Contexts, the words and the pairs that others follow, are dealt to shards by
+hash; a shard is a trie of two levels. The first level holds the contexts, their
+counts and pointers into the second, where each context's successors lie next to
+each other with quantised probabilities, numbered relative to the context. All of
+these are ascending lists in Elias-Fano form.
+
+The probability of a word is its discounted share among the successors of the two
+words before, plus the mass that the discount left over times its probability after
+one word; that one backs off to the word's overall share in the same way.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ from riskframe.llm.text import runs, word_ids
 from riskframe.session import checkpoint_dir
 
 DISCOUNT = 0.75
-MIN_PAIRS = 2
+SHARDS = 4  # for each shuffle partition and length of context, so that few successors are in memory at once
 STEPS = 2048  # steps of a quantised probability to a halving
 END = "\n"  # stands for the end of a text, and for the word before its first
 LISTS = ("words", "counts", "pointers", "successors")
@@ -39,7 +41,7 @@ LISTS = ("words", "counts", "pointers", "successors")
 
 @dataclass(frozen=True)
 class Model:
-    """Files of the shards in order of their hash ranges, and the totals over all learnt tokens."""
+    """Files of the shards in order of their hash ranges, first of words and then of pairs, and the totals over all learnt tokens."""
 
     folder: str
     files: tuple[str | None, ...]
@@ -57,6 +59,16 @@ def _sequence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     return names, row, token, np.r_[len(names) - 1, token[:-1]][:len(token)]
 
 
+def _contexts(names: np.ndarray, previous: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the different pairs of words before a token, and for every token its pair; a text starts after two ENDs."""
+    end = len(names) - 1
+    earlier = np.where(previous == end, end, np.r_[end, previous[:-1]][:len(previous)])
+    pairs, context = np.unique(earlier * len(names) + previous, return_inverse=True)
+    mixed = names[pairs // len(names)] * np.uint64(0x9E3779B97F4A7C15) + names[pairs % len(names)]
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+    return mixed ^ (mixed >> np.uint64(29)), context
+
+
 def _shard(names: np.ndarray, shards: int) -> np.ndarray:
     """Shard of each hash: equal ranges in ascending order."""
     return ((names >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
@@ -75,20 +87,21 @@ def _merged(before: np.ndarray, after: np.ndarray, counts: np.ndarray) -> tuple[
     return before[starts], after[starts], np.add.reduceat(counts[order], starts)
 
 
-def _count_pairs(batches, shards: int) -> Iterator[pa.RecordBatch]:
-    """Pairs of each run, added up, in one row for each shard: words before, how many successors each has, successors, counts."""
+def _count_successors(batches, shards: int) -> Iterator[pa.RecordBatch]:
+    """Successors in each run, added up, in one row for each shard: contexts, how many successors each has, successors, counts."""
     for run in runs(batches):
         names, _, token, previous = _sequence(run.column("text"))
-        pairs = np.sort(previous * len(names) + token)
-        starts = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]])
-        counts, pairs = np.diff(np.r_[starts, len(pairs)]), pairs[starts]
-        before, after, counts = _merged(names[pairs // len(names)], _key(names[pairs % len(names)]), counts)
-        edges = np.searchsorted(_shard(before, shards), np.arange(shards + 1))
         rows = []
-        for i in np.flatnonzero(np.diff(edges)):
-            part = slice(edges[i], edges[i + 1])
-            word, fan = np.unique(before[part], return_counts=True)
-            rows.append((i, word.tobytes(), fan.astype(np.uint32).tobytes(), after[part].astype(np.uint32).tobytes(), counts[part].astype(np.uint32).tobytes()))
+        for level, (contexts, context) in enumerate([(names, previous), _contexts(names, previous)]):
+            pairs = np.sort(context * len(names) + token)
+            starts = np.flatnonzero(np.r_[True, pairs[1:] != pairs[:-1]])
+            counts, pairs = np.diff(np.r_[starts, len(pairs)]), pairs[starts]
+            before, after, counts = _merged(contexts[pairs // len(names)], _key(names[pairs % len(names)]), counts)
+            edges = np.searchsorted(_shard(before, shards), np.arange(shards + 1))
+            for i in np.flatnonzero(np.diff(edges)):
+                part = slice(edges[i], edges[i + 1])
+                word, fan = np.unique(before[part], return_counts=True)
+                rows.append((level * shards + i, word.tobytes(), fan.astype(np.uint32).tobytes(), after[part].astype(np.uint32).tobytes(), counts[part].astype(np.uint32).tobytes()))
         yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["shard", "word", "fan", "after", "count"])
 
 
@@ -101,12 +114,11 @@ def build_trie(before: np.ndarray, after: np.ndarray, counts: np.ndarray) -> dic
     words, first = np.unique(before, return_index=True)
     total = np.add.reduceat(counts, first)
     place = np.repeat(np.arange(len(words)), np.diff(np.r_[first, len(before)]))
-    kept = counts >= MIN_PAIRS
-    share = (counts[kept] - DISCOUNT) / total[place[kept]]
-    lists = {"words": words, "counts": np.r_[0, np.cumsum(total)], "pointers": np.r_[0, np.cumsum(np.bincount(place[kept], minlength=len(words)))],
-             "successors": place[kept].astype(np.uint64) << np.uint64(32) | after[kept]}
+    share = (counts - DISCOUNT) / total[place]
+    lists = {"words": words, "counts": np.r_[0, np.cumsum(total)], "pointers": np.r_[first, len(before)],
+             "successors": place.astype(np.uint64) << np.uint64(32) | after}
     encoded = {f"{name}.{field}": getattr(m, field) for name, values in lists.items() for m in [Monotone.of(values)] for field in Monotone.FIELDS}
-    return encoded | {"share": _coded(share), "rest": _coded(1 - np.bincount(place[kept], share, minlength=len(words)))}
+    return encoded | {"share": _coded(share), "rest": _coded(1 - np.bincount(place, share, minlength=len(words)))}
 
 
 class Trie:
@@ -116,13 +128,12 @@ class Trie:
         self.words, self.counts, self.pointers, self.successors = (Monotone(*(arrays[f"{n}.{f}"] for f in Monotone.FIELDS)) for n in LISTS)
         self.share, self.rest = arrays["share"], arrays["rest"]
 
-    def look_up(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Place of each word or -1, its count, the mass left to words that do not follow it, and whether any successors are kept."""
+    def look_up(self, names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Place of each context or -1, its count, and the mass left to words that do not follow it."""
         place = self.words.find(names)
         at = np.maximum(place, 0)
         count = np.where(place < 0, 0, (self.counts.at(at + 1) - self.counts.at(at)).astype(np.int64))
-        followed = (place >= 0) & (self.pointers.at(at + 1) > self.pointers.at(at))
-        return place, count, np.where(followed, 2.0 ** -(self.rest[at] / STEPS), 1.0), followed
+        return place, count, np.where(place < 0, 1.0, 2.0 ** -(self.rest[at] / STEPS))
 
     def shares(self, places: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Discounted share of each word among the successors of the word at each place; 0 if it is none."""
@@ -131,14 +142,14 @@ class Trie:
 
 
 def build_model(documents: DataFrame, folder: str | None = None) -> Model:
-    """Count all words and pairs of ``documents`` and write the tries, by default to a new folder beside the checkpoints.
+    """Count all words, pairs and triples of ``documents`` and write the tries, by default to a new folder beside the checkpoints.
 
-    There are as many shards as shuffle partitions. Null texts count as empty.
+    The number of shards follows that of shuffle partitions. Null texts count as empty.
     Only the sizes of the shards reach the driver.
     """
     spark = documents.sparkSession
     folder = folder or f"{checkpoint_dir(spark).rstrip('/')}/words-{uuid.uuid4().hex}"
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = SHARDS * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def built(table: pa.Table) -> pa.Table:
         read = lambda column, kind: np.frombuffer(b"".join(table[column].to_pylist()), kind)
@@ -153,10 +164,10 @@ def build_model(documents: DataFrame, folder: str | None = None) -> Model:
             writer.write(batch)
         return pa.table({"shard": table["shard"][:1], "file": [name], "words": [len(np.unique(before))], "tokens": [int(counts.sum())]})
 
-    counted = documents.select("text").mapInArrow(lambda batches: _count_pairs(batches, shards), "shard long, word binary, fan binary, after binary, count binary")
+    counted = documents.select("text").mapInArrow(lambda batches: _count_successors(batches, shards), "shard long, word binary, fan binary, after binary, count binary")
     made = counted.groupBy("shard").applyInArrow(built, "shard long, file string, words long, tokens long").collect()
     files = {r.shard: r.file for r in made}
-    return Model(folder, tuple(files.get(i) for i in range(shards)), sum(r.tokens for r in made), sum(r.words for r in made))
+    return Model(folder, tuple(files.get(i) for i in range(2 * shards)), sum(r.tokens for r in made if r.shard < shards), sum(r.words for r in made if r.shard < shards))
 
 
 @lru_cache(1)
@@ -188,23 +199,39 @@ def _by_shard(shard: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
             yield int(shard[part[0]]), part
 
 
+def _look_up(names: np.ndarray, tries: list[Trie | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``Trie.look_up`` finds for each context in the shards of its length."""
+    place, count, rest = np.full(len(names), -1), np.zeros(len(names), np.int64), np.ones(len(names))
+    for i, some in _by_shard(_shard(names, len(tries))):
+        if tries[i]:
+            place[some], count[some], rest[some] = tries[i].look_up(names[some])
+    return place, count, rest
+
+
+def _shares(contexts: np.ndarray, place: np.ndarray, context: np.ndarray, after: np.ndarray, known: np.ndarray, tries: list[Trie | None]) -> np.ndarray:
+    """Discounted share of each token among the successors of its context."""
+    share = np.zeros(len(context))
+    asked = np.flatnonzero((place[context] >= 0) & known)
+    for i, some in _by_shard(_shard(contexts, len(tries))[context[asked]]):
+        at = asked[some]
+        share[at] = tries[i].shares(place[context[at]], after[at])
+    return share
+
+
 def score_run(texts: pa.Array, model: Model, tries: list[Trie | None]) -> list[np.ndarray]:
     """n_tokens, n_known, base_score and score of each text."""
     names, row, token, previous = _sequence(texts)
-    shard = _shard(names, len(tries))
-    place, count, rest, followed = np.full(len(names), -1), np.zeros(len(names), np.int64), np.ones(len(names)), np.zeros(len(names), bool)
-    for i, some in _by_shard(shard):
-        if tries[i]:
-            place[some], count[some], rest[some], followed[some] = tries[i].look_up(names[some])
-    overall = (count + 1) / (model.tokens + model.different + 1)
-    share = np.zeros(len(token))
-    asked = np.flatnonzero(followed[previous] & (count[token] > 0))
-    for i, some in _by_shard(shard[previous[asked]]):
-        at = asked[some]
-        share[at] = tries[i].shares(place[previous[at]], _key(names[token[at]]))
+    words, pairs = tries[:len(tries) // 2], tries[len(tries) // 2:]
+    place, count, rest = _look_up(names, words)
+    overall = ((count + 1) / (model.tokens + model.different + 1))[token]
+    known, after = count[token] > 0, _key(names)[token]
+    chance = _shares(names, place, previous, after, known, words) + rest[previous] * overall
+    contexts, context = _contexts(names, previous)
+    place, _, rest = _look_up(contexts, pairs)
+    chance = _shares(contexts, place, context, after, known, pairs) + rest[context] * chance
     n = len(texts)
-    return [np.bincount(row, minlength=n), np.bincount(row, count[token] > 0, minlength=n).astype(np.int64),
-            np.bincount(row, np.log10(overall)[token], minlength=n), np.bincount(row, np.log10(share + rest[previous] * overall[token]), minlength=n)]
+    return [np.bincount(row, minlength=n), np.bincount(row, known, minlength=n).astype(np.int64),
+            np.bincount(row, np.log10(overall), minlength=n), np.bincount(row, np.log10(chance), minlength=n)]
 
 
 def score_texts(documents: DataFrame, model: Model) -> DataFrame:

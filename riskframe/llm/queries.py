@@ -50,7 +50,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log-probability of each document under word statistics of the corpus, without and with the word before."""
+    """Log-probability of each document under word statistics of the corpus, without and with the two words before."""
     documents = table(spark, data_dir, "documents")
     model = lm.build_model(documents.where(fold("doc_id", 7) != 2))
     return lm.score_texts(documents, model).select(

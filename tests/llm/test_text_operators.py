@@ -121,20 +121,29 @@ def test_monotone_lists():
 def test_language_model_equals_counts(spark, documents):
     tokens = lambda text: [*(text or "").encode().lower().split(), None]
     rows = documents.select("doc_id", "text").collect()
-    single, pair = Counter(), Counter()
+    single, pair, triple = Counter(), Counter(), Counter()
     for _, text in rows:
         single.update(tokens(text))
         pair.update(zip([None, *tokens(text)], tokens(text)))
+        triple.update(zip([None, None, *tokens(text)], [None, *tokens(text)], tokens(text)))
     n, v = sum(single.values()), len(single)
-    kept = {p: (c - lm.DISCOUNT) / single[p[0]] for p, c in pair.items() if c >= lm.MIN_PAIRS}
-    left = {w: 1 - sum(s for (a, _), s in kept.items() if a == w) for w in single}
+    total, fan, total_2, fan_2 = Counter(), Counter(), Counter(), Counter()
+    for (a, _), c in pair.items():
+        total[a], fan[a] = total[a] + c, fan[a] + 1
+    for (a, b, _), c in triple.items():
+        total_2[a, b], fan_2[a, b] = total_2[a, b] + c, fan_2[a, b] + 1
+
+    def chance(a, b, w):
+        after_one = (pair[b, w] - lm.DISCOUNT + lm.DISCOUNT * fan[b] * (single[w] + 1) / (n + v + 1)) / total[b]
+        return (triple[a, b, w] - lm.DISCOUNT + lm.DISCOUNT * fan_2[a, b] * after_one) / total_2[a, b]
+
     model = lm.build_model(documents)
     assert (model.tokens, model.different) == (n, v)
     scored = {r.doc_id: r for r in lm.score_texts(documents, model).collect()}
     for doc_id, text in rows:
         own = tokens(text)
         base = sum(math.log10((single[w] + 1) / (n + v + 1)) for w in own)
-        full = sum(math.log10(kept.get((a, w), 0) + left[a] * (single[w] + 1) / (n + v + 1)) for a, w in zip([None, *own], own))
+        full = sum(math.log10(chance(*three)) for three in zip([None, None, *own], [None, *own], own))
         assert scored[doc_id].n_tokens == scored[doc_id].n_known == len(own)
         assert scored[doc_id].base_score == pytest.approx(base) and scored[doc_id].score == pytest.approx(full, rel=2e-3)
     empty = lm.build_model(documents.limit(0))
