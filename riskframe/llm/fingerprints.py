@@ -102,6 +102,9 @@ def with_next(documents: DataFrame) -> DataFrame:
     own = plain.mapInArrow(placed, "doc_id long, text string, part int, extra boolean")
     first = (plain.join(F.broadcast(borders), "doc_id").groupBy("doc_id", "part").agg(F.min("text").alias("text"))
              .select("doc_id", "text", F.pmod(F.col("part") - 1, F.lit(max(len(cuts), 1))).cast("int").alias("part"), F.lit(True).alias("extra")))
+    if not cuts:  # no row has an id, so the first one is that with the first text
+        first = plain.agg(F.min(F.struct("text")).alias("first")).select(
+            F.lit(None).cast("long").alias("doc_id"), "first.text", F.lit(0).alias("part"), F.lit(True).alias("extra"))
     return own.unionByName(first).repartition(parts, "part").sortWithinPartitions("part", "extra", "doc_id", "text")
 
 

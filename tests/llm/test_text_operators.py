@@ -164,6 +164,11 @@ def test_fingerprints_estimate_weighted_likeness(documents):
     assert fingerprints.fingerprint_edits(documents.limit(0)).count() == 0
 
 
+def test_fingerprints_without_ids(spark):
+    rows = spark.createDataFrame([(None, "bbbb"), (None, "aaaa"), (None, "cccc")], "doc_id long, text string")
+    assert sorted(r.edited for r in fingerprints.fingerprint_edits(rows).collect()) == ["aaab", "bbbc", "ccca"]
+
+
 def test_licenses(spark):
     texts = ["Intro.\nLicensed under the Apache License, Version 2.0.\nReleased under the MIT License. More", "licensed under cc by-nc 4.0", None, "",
              ". ".join(licenses.SENTENCES[k] for k in ("mit-grant", "as-is"))]
