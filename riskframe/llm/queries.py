@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm import bpe, decontaminate, fingerprints, licenses, lm, quality, secrets, simhash, toxicity, warc
+from riskframe.llm import (
+    bpe, centroids, decontaminate, exact, fingerprints, licenses, lm, quality, secrets, simhash, toxicity, warc, whitening)
 from riskframe.llm.text import fold, table
+from riskframe.session import table_path
 
 THRESHOLD = 0.7
 SHINGLE_WORDS, MAX_BITS = 4, 4
 VOCABULARY = "byte_bpe_50k.json"
+CENTROIDS, ROUNDS = 16, 3
+COMPONENTS = 32
 
 
 def _held_out(folds: int, number: int) -> Column:
@@ -98,3 +103,33 @@ def benchmark_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     found = decontaminate.find_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest centroid of each embedding, with exact distances and their sums."""
+    found = centroids.fit_centroids(table(spark, data_dir, "embeddings"), CENTROIDS, ROUNDS)
+    nearest = found.assign()
+    inertia = {r["cluster"]: int(r["total"]) for r in nearest.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(38,0)")).alias("total")).collect()}
+    facts = [(c, total, sum(inertia.values()), hashlib.sha256(",".join(map(str, found.centroids[c])).encode()).hexdigest()) for c, total in inertia.items()]
+    return nearest.join(F.broadcast(spark.createDataFrame(
+        facts, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitened components of each embedding, one row each.
+
+    ``deviation`` is null where it does not fit a 64-bit number.
+    """
+    rows, fit, error = whitening.whiten_vectors(table(spark, data_dir, "embeddings"), COMPONENTS)
+    shares = [] if fit is None else [float(v) for v in fit.values / fit.total]
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(fit.n if fit else 0).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"), "whitened",
+        F.get(F.lit(shares).cast("array<double>"), F.col("place")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of each group of documents that are equal but for white space."""
+    return exact.exact_duplicates(spark, table_path(data_dir, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
