@@ -25,9 +25,10 @@ from riskframe.llm.text import runs
 from riskframe.session import checkpoint_dir
 
 WHITE_SPACE = b" \t\n\v\f\r"
-# Keeps the state on disk, with one bound on the memory of all stores of an executor.
+# Keeps the state on disk, without space set aside for each store, and with one bound on the memory of all stores of an executor.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
 }
