@@ -119,7 +119,8 @@ def exact_duplicates(spark: SparkSession, path: str, doc_id: str = "doc_id", tex
     members = spark.read.parquet(f"{work}/members")
     copies = members.where("group_size > 1")
     stays = copies.where("kept").select("digest", F.col("content").alias("keep_content"))
-    mixed = copies.where("not kept").join(stays, "digest").where("content != keep_content").select("digest").distinct().checkpoint()
+    # Stored before the digests are made distinct: a join that ends a stage can have the rows of a frequent digest split.
+    mixed = copies.where("not kept").join(stays, "digest").where("content != keep_content").select("digest").checkpoint().distinct()
     columns = ["doc_id", "keep_id", "group_size", "kept", "digest"]
     if mixed.isEmpty():
         return members.select(*columns)
