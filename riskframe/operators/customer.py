@@ -114,7 +114,7 @@ def _snapshot(txns: DataFrame) -> DataFrame:
     return txns.agg(F.max(epoch_seconds(F.col("TransactionStartTime"))).alias("_latest_s"))
 
 
-def _recency(last_s: Column, latest_s: Column) -> Column:
+def recency_days(last_s: Column, latest_s: Column) -> Column:
     # Whole 24-hour periods from the last transaction to latest + 24 h.
     return (F.floor((latest_s + F.lit(SECONDS_PER_DAY) - last_s) / F.lit(SECONDS_PER_DAY))).cast("long")
 
@@ -125,7 +125,7 @@ def customer_recency(txns: DataFrame) -> DataFrame:
     snap = F.broadcast(_snapshot(txns))
     return (last.crossJoin(snap)
             .select("CustomerId", "LastTxnTime",
-                    _recency(epoch_seconds(F.col("LastTxnTime")), F.col("_latest_s")).alias("Recency")))
+                    recency_days(epoch_seconds(F.col("LastTxnTime")), F.col("_latest_s")).alias("Recency")))
 
 
 def customer_features(txns: DataFrame) -> DataFrame:
@@ -148,5 +148,5 @@ def customer_features(txns: DataFrame) -> DataFrame:
         F.max(epoch_seconds(F.col("TransactionStartTime"))).alias("_last_s")).checkpoint(eager=True)
     latest = agg.agg(F.max("_last_s")).first()[0]
     out = (agg.filter(F.col("CustomerId").isNotNull())
-           .withColumn("Recency", _recency(F.col("_last_s"), F.lit(latest).cast("long"))))
+           .withColumn("Recency", recency_days(F.col("_last_s"), F.lit(latest).cast("long"))))
     return out.select("CustomerId", *CUSTOMER_FEATURES)

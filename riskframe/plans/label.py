@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskframe.operators import backtest as bt
 from riskframe.operators import label as lb
 from riskframe.operators.customer import CUSTOMER_FEATURES
-from riskframe.plans.transactions import TXN_TABLE, customer_features
+from riskframe.plans.transactions import TXN_TABLE, customer_features, usable_transactions
 from riskframe.session import materialized, table_path, workspace
+from riskframe.sources.transactions import write_table
 
 LABEL = "is_high_risk"
 
@@ -123,3 +125,18 @@ def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     path = workspace(spark, "labelled_customers_csv")
     write_csv(proxy_label(spark, data_dir), path)
     return read_csv(spark, path, LABELLED_SCHEMA)
+
+
+def proxy_label_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month: customers by the label they had as it began, and how many of them returned during it; written."""
+    activity_path, states_path, path = (workspace(spark, n) for n in ("monthly_activity", "monthly_states", "label_backtest"))
+    write_table(bt.monthly_activity(usable_transactions(spark, data_dir, "CustomerId", "Value", "TransactionStartTime")), activity_path)
+    activity = spark.read.parquet(activity_path)
+    months = bt.month_starts(activity)
+    rows = []
+    if months:
+        write_table(bt.states_by_month(activity, months), states_path)
+        rows = bt.returns_by_label(spark.read.parquet(states_path))
+    counts = spark.createDataFrame(rows, "month date, is_high_risk int, n_customers long, n_returned long")
+    write_table(counts.withColumn("return_rate", F.try_divide("n_returned", "n_customers")), path)
+    return spark.read.parquet(path)

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.calendar import time_reject_reason
 from riskframe.operators import customer as cust
 from riskframe.session import materialized, table_path, workspace
+from riskframe.sources.csv_records import parse_records, read_record_texts
 from riskframe.sources.transactions import (
-    RAW_COLUMNS, clean_transactions, quarantined_transactions, read_raw_transactions, write_table,
+    RAW_COLUMNS, RAW_TRANSACTION_SCHEMA, clean_transactions, quarantined_transactions, read_raw_transactions, write_table,
     with_parsed_time)
 
 TXN_TABLE = "payment_txns"
@@ -49,6 +51,27 @@ def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(clean_path)
 
 
+def ingest_transaction_files(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Build the clean transaction table from a headered CSV export, a file or a folder of files.
+
+    Writes it and the table ``quarantined_records`` (TransactionId, record,
+    reject_reason) with the text of each record that is malformed or has no
+    usable time; a rerun replaces both. The files are parsed once. Set
+    ``multi_line`` to False for large files without line breaks inside fields,
+    so that Spark can split them.
+    """
+    parsed = with_parsed_time(parse_records(read_record_texts(spark, path, multi_line), RAW_TRANSACTION_SCHEMA))
+    reason = F.coalesce("reject_reason", time_reject_reason(F.col("TransactionStartTime"), F.col("_parsed_time")))
+    staged = workspace(spark, "parsed_records")
+    write_table(parsed.withColumn("reject_reason", reason).withColumn(
+        "record", F.when(F.col("reject_reason").isNotNull(), F.col("record"))).drop("_parsed_time"), staged)
+    records, clean_path = spark.read.parquet(staged), workspace(spark, "clean_transactions_from_files")
+    write_table(records.where("reject_reason IS NOT NULL").select("TransactionId", "record", "reject_reason"),
+                workspace(spark, "quarantined_records"))
+    write_table(clean_transactions(records.where("reject_reason IS NULL")), clean_path)
+    return spark.read.parquet(clean_path)
+
+
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return cust.time_features(usable_transactions(spark, data_dir, "TransactionStartTime"))
 

@@ -38,15 +38,9 @@ CLEAN_TRANSACTION_SCHEMA = T.StructType([
     for f in RAW_TRANSACTION_SCHEMA.fields])
 
 
-def read_raw_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read raw transactions with the declared schema (no inference).
-
-    ``fmt`` is ``parquet`` or ``csv`` (headered, as the payment platform exports).
-    """
-    reader = spark.read.schema(RAW_TRANSACTION_SCHEMA)
-    if fmt == "csv":
-        return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)
-    return reader.parquet(path)
+def read_raw_transactions(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet table of raw transactions with the declared schema (no inference)."""
+    return spark.read.schema(RAW_TRANSACTION_SCHEMA).parquet(path)
 
 
 def with_parsed_time(raw: DataFrame) -> DataFrame:
