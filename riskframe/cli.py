@@ -57,6 +57,8 @@ JOBS: dict[str, Job] = {
     "compare_models": evaluation.compare_models,
     "request_ingest": scoring.request_ingest,
     "score_batch": scoring.score_batch,
+    "score_stream": scoring.score_stream,
+    "score_requests_late": scoring.score_requests_late,
     "explain_scores": scoring.explain_scores,
     "feature_drift": scoring.feature_drift,
     "score_customers_from_transactions": scoring.score_customers_from_transactions,
@@ -67,6 +69,7 @@ JOBS: dict[str, Job] = {
     "rfm_centroids": label.rfm_centroids,
     "risky_cluster": label.risky_cluster,
     "proxy_label": label.proxy_label,
+    "proxy_label_backtest": label.proxy_label_backtest,
     "high_risk_preview": label.high_risk_preview,
     "csv_export": label.csv_export,
     "quantile_bins": features.quantile_bins,

@@ -81,6 +81,12 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_path(path: str) -> str:
+    """The same path as a pattern that only it matches: file streams take a single file only by a pattern."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def _input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Digest of every file under ``paths``: name, length and modification time."""
     jvm = spark.sparkContext._jvm
