@@ -11,7 +11,6 @@ compared byte for byte with the content of the row that stays.
 from __future__ import annotations
 
 import hashlib
-import os
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.text import runs
-from riskframe.session import checkpoint_dir
+from riskframe.session import checkpoint_dir, stream_path
 
 WHITE_SPACE = b" \t\n\v\f\r"
 # Keeps the state on disk, without space set aside for each store, and with one bound on the memory of all stores of an executor.
@@ -51,12 +50,6 @@ def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
-def _files(path: str) -> str:
-    """The same path as a pattern that only it matches: file streams take a single file only by a pattern."""
-    path = path.rstrip("/")
-    return f"{path[:-1]}[{path[-1]}]"
-
-
 def _digests(rows: DataFrame, doc_id: str, text: str, digest: Callable[[bytes], bytes], content: bool) -> DataFrame:
     """doc_id, file, row, n_chars, digest and, with ``content``, the text without white space."""
     rows = rows.select(F.col(doc_id).alias("doc_id"), F.col("_metadata.file_path").alias("file"),
@@ -81,7 +74,7 @@ def remember_texts(spark: SparkSession, path: str, state: str, doc_id: str = "do
     ``state`` is a folder in shared storage. After a stop, the next call goes on
     where the last complete batch ended.
     """
-    stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(_files(path))
+    stream = spark.readStream.schema(spark.read.parquet(path).schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(stream_path(path))
     # The longest text first, then the smallest id; rows without an id come last. Place decides between repeated rows.
     order = F.struct((-F.col("n_chars")).alias("length"), F.col("doc_id").isNull().alias("unnamed"), "doc_id", "file", "row")
     seen = _digests(stream, doc_id, text, digest, False).groupBy("digest").agg(F.count("*"), F.min(order))
@@ -110,7 +103,7 @@ def exact_duplicates(spark: SparkSession, path: str, doc_id: str = "doc_id", tex
     work = f"{checkpoint_dir(spark).rstrip('/')}/exact-{uuid.uuid4().hex}"
     state = state or f"{work}/state"
     remember_texts(spark, path, state, doc_id, text, digest)
-    texts = _digests(spark.read.parquet(_files(path)), doc_id, text, digest, True)
+    texts = _digests(spark.read.parquet(stream_path(path)), doc_id, text, digest, True)
     kept = (F.col("file") == F.col("keep_file")) & (F.col("row") == F.col("keep_row"))
     # Only texts of repeated digests have to be compared.
     texts.join(remembered_texts(spark, state), "digest").select(
