@@ -27,14 +27,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.lookup import look_up
+from riskframe.functions.ordering import prefix_totals
 from riskframe.functions.quantiles import exact_quantiles
+from riskframe.session import checkpoint_dir
 
 COUNT_SMOOTHING = 0.7
 DIST_OFFSET = 0.5
 MONOTONIC_MAX_Q = 20
 MONOTONIC_PER_VALUE_LIMIT = 5
-# Largest number of text categories a fitted encoder keeps as literals.
-MAX_CATEGORIES = 10000
 
 
 # Long form -------------------------------------------------------------------------------
@@ -307,54 +308,56 @@ def woe_table_monotonic(long_df: DataFrame, bins: dict[str, NumericBins], target
 
 @dataclass
 class WoeFit:
-    """Fitted WoE encoding: numeric bins with their woe, and text categories with theirs."""
+    """Fitted WoE encoding: numeric bins with their woe, and a table of text categories with theirs.
+
+    ``categories`` (feature, level, woe) is None when there are no text features.
+    """
 
     features: list[str]
     numeric: dict[str, NumericBins] = field(default_factory=dict)
     numeric_woe: dict[str, list[float]] = field(default_factory=dict)
-    text_woe: dict[str, dict[str, float]] = field(default_factory=dict)
-
-    def encode(self, feature: str, x: Column) -> Column:
-        """WoE of the bin holding x; 0.0 for a null or unseen value."""
-        if feature in self.text_woe:
-            cats = self.text_woe[feature]
-            if not cats:
-                return F.lit(0.0)
-            m = F.create_map(*[e for k, w in sorted(cats.items()) for e in (F.lit(k), F.lit(float(w)))])
-            return F.coalesce(F.try_element_at(m, x.cast("string")), F.lit(0.0))
+    categories: DataFrame | None = None
+
+    def _numeric(self, feature: str) -> Column:
         b = self.numeric[feature]
         w = self.numeric_woe[feature]
         out = F.lit(0.0)
-        xd = x.cast("double")
-        bin_id = b.bin_expr(xd)
+        bin_id = b.bin_expr(F.col(feature).cast("double"))
         for j in reversed(range(len(w))):
             out = F.when(bin_id == F.lit(j), F.lit(float(w[j]))).otherwise(out)
         return out
 
+    def encode(self, df: DataFrame) -> DataFrame:
+        """Add ``<feature>_woe`` for each feature: the WoE of the bin holding its value, 0.0 for a null or unseen value."""
+        for f in self.features:
+            if f in self.numeric:
+                df = df.withColumn(f"{f}_woe", self._numeric(f))
+            else:
+                df = look_up(df, F.col(f).cast("string"), self.categories, f, "woe", f"{f}_woe").fillna(0.0, [f"{f}_woe"])
+        return df
+
     def to_json(self) -> str:
-        return json.dumps({"features": self.features,
-                           "numeric": {f: b.to_json() for f, b in self.numeric.items()},
-                           "numeric_woe": self.numeric_woe, "text_woe": self.text_woe})
+        """The fit without its categories, which are saved as a table."""
+        return json.dumps({"features": self.features, "numeric": {f: b.to_json() for f, b in self.numeric.items()},
+                           "numeric_woe": self.numeric_woe})
 
     @classmethod
-    def from_json(cls, s: str) -> "WoeFit":
+    def from_json(cls, s: str, categories: DataFrame | None = None) -> "WoeFit":
         d = json.loads(s)
-        return cls(d["features"], {f: NumericBins.from_json(b) for f, b in d["numeric"].items()},
-                   d["numeric_woe"], d["text_woe"])
+        return cls(d["features"], {f: NumericBins.from_json(b) for f, b in d["numeric"].items()}, d["numeric_woe"], categories)
 
     def bins_table(self, spark: SparkSession) -> DataFrame:
         """The fit in the saved-model bins layout: feature, bin_id, lower, upper, category, woe."""
-        rows = []
-        for f in self.features:
-            if f in self.text_woe:
-                for j, (c, w) in enumerate(sorted(self.text_woe[f].items())):
-                    rows.append((f, j, None, None, c, float(w)))
-            else:
-                b = self.numeric[f]
-                for j, w in enumerate(self.numeric_woe[f]):
-                    rows.append((f, j, b.lower[j], b.upper[j], None, float(w)))
-        return spark.createDataFrame(
+        rows = [(f, j, b.lower[j], b.upper[j], None, float(w))
+                for f, b in self.numeric.items() for j, w in enumerate(self.numeric_woe[f])]
+        bins = spark.createDataFrame(
             rows, "feature string, bin_id int, lower double, upper double, category string, woe double")
+        if self.categories is None:
+            return bins
+        numbered = prefix_totals(self.categories, [F.col("level")], group_cols=["feature"], index_col="bin_id")
+        nothing = F.lit(None).cast("double")
+        return bins.unionByName(numbered.select("feature", F.col("bin_id").cast("int"), nothing.alias("lower"), nothing.alias("upper"),
+                                                F.col("level").alias("category"), "woe"))
 
 
 WOE_STRATEGIES = ("monotonic", "quantile", "uniform")
@@ -396,13 +399,9 @@ def fit_woe(df: DataFrame, features: Sequence[str], text_features: Sequence[str]
         for r in table:
             fit.numeric_woe[r["feature"]][r["bin_id"]] = r["woe"]
     if txt:
-        cats = woe_table_categorical(df, txt, target)
-        n = cats.count()
-        if n > MAX_CATEGORIES:
-            raise ValueError(f"{n} text categories exceed the encoder's limit of {MAX_CATEGORIES}")
-        fit.text_woe = {f: {} for f in txt}
-        for r in cats.collect():
-            fit.text_woe[r["feature"]][r["bin"]] = r["woe"]
+        # Stored once, so that every use of the fit reads the same values without fitting again.
+        checkpoint_dir(df.sparkSession)
+        fit.categories = woe_table_categorical(df, txt, target).select("feature", F.col("bin").alias("level"), "woe").checkpoint()
     return fit
 
 

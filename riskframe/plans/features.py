@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,8 +85,7 @@ def woe_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     lab = _labelled(spark, data_dir)
     fit = bn.fit_woe(lab, pr.WOE_FEATURES, pr.TEXT_CATEGORICAL, LABEL)
     write_table(fit.bins_table(spark), workspace(spark, "woe_fit_bins"))
-    return lab.select("CustomerId", *KEPT_BY_WOE, LABEL,
-                      *[fit.encode(f, F.col(f)).alias(f"{f}_woe") for f in pr.WOE_FEATURES])
+    return fit.encode(lab).select("CustomerId", *KEPT_BY_WOE, LABEL, *[f"{f}_woe" for f in pr.WOE_FEATURES])
 
 
 # Imputation, scaling, one-hot ------------------------------------------------------------
@@ -114,10 +111,11 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     c = customer_features(spark, data_dir)
     imputed = c.select("CustomerId", *pr.impute_mode(c, pr.fit_modes(c, pr.CATEGORICAL_PREP)))
     levels = pr.fit_levels(imputed, pr.CATEGORICAL_PREP)
-    rows = [F.struct(F.lit(f).alias("feature"), F.lit(pr.indicator_name(f, lv)).alias("indicator"),
-                     F.when(F.col(f).cast("string") == F.lit(str(lv)), F.lit(1.0)).otherwise(F.lit(0.0)).alias("value"))
-            for f in pr.CATEGORICAL_PREP for lv in levels[f]]
-    return imputed.select("CustomerId", F.inline(F.array(*rows)))
+    held = imputed.select("CustomerId", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("held")) for f in pr.CATEGORICAL_PREP])))
+    return held.join(levels, "feature").select(
+        "CustomerId", "feature", pr.indicator_name(F.col("feature"), F.col("level")).alias("indicator"),
+        F.coalesce((F.col("held") == F.col("level")).cast("double"), F.lit(0.0)).alias("value"))
 
 
 # Design matrices -------------------------------------------------------------------------
@@ -141,12 +139,11 @@ def logit_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    lab = _labelled(spark, data_dir)
-    rows = []
-    for kind in ("logit", "tree"):
-        prep = pr.FeaturePrepEstimator(kind=kind, labelCol=LABEL).fit(lab)
-        rows += [(kind, i, n) for i, n in enumerate(prep.output_names())]
-    return spark.createDataFrame(rows, "matrix string, position int, name string")
+    """Names of both matrices' columns. Those of the logit matrix follow from its features alone."""
+    names = [*pr.LOGIT_SCALED, *[f"{f}_woe" for f in pr.WOE_FEATURES]]
+    logit = spark.createDataFrame([("logit", i, n) for i, n in enumerate(names)], "matrix string, position int, name string")
+    tree = pr.fit_tree(_labelled(spark, data_dir), pr.NUMERIC_PREP, pr.CATEGORICAL_PREP)
+    return logit.union(tree.names(spark).select(F.lit("tree"), "position", "name"))
 
 
 def bundle_transform(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,8 +161,9 @@ def build_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer table, proxy label, IV screening, WoE fit, both matrices and their preparations,
     all written; returns (table, path, rows) for each."""
     out = []
-    lab = _labelled(spark, data_dir)
-    out.append(("labelled_customers", workspace(spark, "labelled_customers"), lab.count()))
+    lab, labelled_path = _labelled(spark, data_dir), workspace(spark, "labelled_customers")
+    write_table(lab, labelled_path)
+    out.append(("labelled_customers", labelled_path, lab.count()))
     sel = select_by_iv(spark, data_dir)
     out.append(("iv_selection", workspace(spark, "iv_selection"), sel.count()))
     woe = woe_encode(spark, data_dir)
@@ -175,6 +173,5 @@ def build_model_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     for kind in ("logit", "tree"):
         m, prep = _matrix(spark, data_dir, kind, kind)
         out.append((f"{kind}_matrix", workspace(spark, f"{kind}_matrix"), m.count()))
-        names = json.dumps(prep.output_names())
-        out.append((f"{kind}_prep", workspace(spark, "models", f"{kind}_prep"), len(json.loads(names))))
+        out.append((f"{kind}_prep", workspace(spark, "models", f"{kind}_prep"), prep.width()))
     return spark.createDataFrame(out, "table string, path string, rows bigint")

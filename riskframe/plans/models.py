@@ -143,7 +143,7 @@ def scorecard_tables(spark: SparkSession, prep: pr.FeaturePrep, coefficients, in
     for i, p in enumerate(st["scaled"]):
         terms.append((version, i + 1, p["name"], p["name"], "scaled", p["median"], p["mean"], p["std"],
                       float(coefs[i])))
-    fit = WoeFit.from_json(st["woe"])
+    fit = WoeFit.from_json(st["woe"], prep.levels)
     base = len(st["scaled"])
     for j, f in enumerate(fit.features):
         terms.append((version, base + j + 1, f"{f}_woe", f, "woe", None, None, None, float(coefs[base + j])))
@@ -223,7 +223,7 @@ def leakage_audit(spark: SparkSession, data_dir: str, exclude: Sequence[str] = L
     for name, left_out in (("all", ()), ("without_label_inputs", exclude)):
         prep = pr.FeaturePrepEstimator(kind="logit", labelCol=LABEL, exclude=left_out).fit(train)
         model = tr.fit(tr.logistic(1.0, 0.0, n_train, tol=TOLERANCE), prep.transform(train))
-        sizes.append((name, len(prep.output_names()), n_test))
+        sizes.append((name, prep.width(), n_test))
         scored.append(tr.predict(model, prep.transform(test), ["CustomerId", LABEL]).withColumn("feature_set", F.lit(name)))
     metrics = ev.classification_metrics(scored[0].unionByName(scored[1]), ["feature_set"])
     path = workspace(spark, "leakage_audit")

@@ -68,13 +68,12 @@ def test_woe_fit_round_trip_and_unseen_values(spark):
         [(f"c{i}", float(i), "A" if i % 2 else "B", i % 2) for i in range(40)],
         "CustomerId string, x double, t string, y int")
     fit = bn.fit_woe(df, ["x", "t"], ["t"], "y")
-    again = bn.WoeFit.from_json(fit.to_json())
-    from pyspark.sql import functions as F
+    again = bn.WoeFit.from_json(fit.to_json(), fit.categories)
     probe = spark.createDataFrame([(None, "a"), (3.0, "A"), (None, None)], "x double, t string")
-    a = probe.select(fit.encode("x", F.col("x")).alias("x"), fit.encode("t", F.col("t")).alias("t")).collect()
-    b = probe.select(again.encode("x", F.col("x")).alias("x"), again.encode("t", F.col("t")).alias("t")).collect()
-    assert a == b
-    assert a[0]["x"] == 0.0 and a[0]["t"] == 0.0 and a[2]["t"] == 0.0
+    a = {(r["x"], r["t"]): r for r in fit.encode(probe).collect()}
+    assert a == {(r["x"], r["t"]): r for r in again.encode(probe).collect()} and len(a) == 3
+    assert a[None, "a"]["x_woe"] == 0.0 and a[None, "a"]["t_woe"] == 0.0 and a[None, None]["t_woe"] == 0.0
+    assert a[3.0, "A"]["t_woe"] != 0.0
 
 
 def test_woe_strategies(spark):
