@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.plans import evaluation, features, label, models, profiling, scoring, transactions
+from riskframe.plans import evaluation, features, label, models, profiling, promotion, scoring, transactions
 from riskframe.session import build_session, checkpoint_dir
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -102,6 +102,7 @@ JOBS: dict[str, Job] = {
     "train_evaluate_register": models.train_evaluate_register,
     "retrain_and_score": models.retrain_and_score,
     "leakage_audit": models.leakage_audit,
+    "promote_model": promotion.promote_model,
 }
 
 

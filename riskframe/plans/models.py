@@ -16,9 +16,10 @@ from riskframe.operators import train as tr
 from riskframe.operators.binning import WoeFit
 from riskframe.plans.features import logit_matrix, tree_matrix
 from riskframe.plans.label import LABEL, proxy_label
-from riskframe.plans.scoring import load_scorecard, write_scores
-from riskframe.session import table_path, workspace
+from riskframe.plans.scoring import load_scorecard, read_scorecard, write_scores
+from riskframe.session import workspace
 from riskframe.sources import model_tables as mt
+from riskframe.sources.model_registry import model_folder, publish
 from riskframe.sources.transactions import write_table
 
 SEED = 42
@@ -102,7 +103,7 @@ def _search_table(spark: SparkSession, settings: list[dict], aucs: list[float])
 
 def _grid_search(train_rows: DataFrame) -> tuple[list[dict], list[float], PipelineModel]:
     grid = tr.logistic_grid()
-    aucs = tr.cross_validate(train_rows, grid, tr.logistic_from_setting, _logit_prep)
+    aucs = tr.cross_validate_logistic(train_rows, grid, _logit_prep)
     best = grid[tr.best_index(aucs)]
     prep = _logit_prep(train_rows)
     prepared = prep.transform(train_rows)
@@ -154,18 +155,17 @@ def scorecard_tables(spark: SparkSession, prep: pr.FeaturePrep, coefficients, in
     return terms_df, bins_df
 
 
-def register_scorecard(spark: SparkSession, data_dir: str, prep: pr.FeaturePrep, model) -> str:
-    """Save a fitted preparation and logistic model as the next version, beside the earlier ones.
+def fit_scorecard(spark: SparkSession, labelled: DataFrame, version: int) -> tuple[DataFrame, DataFrame]:
+    """Terms and bins of the logistic model (C = 1) fitted on all ``labelled`` customers."""
+    prep = _logit_prep(labelled)
+    model = tr.fit(tr.logistic(1.0, 0.0, labelled.count(), tol=TOLERANCE), prep.transform(labelled))
+    return scorecard_tables(spark, prep, model.coefficients.toArray(), model.intercept, version)
+
 
-    Returns the folder of the tables, which ``load_scorecard`` reads.
-    """
-    terms, bins = mt.read_terms(spark, data_dir), mt.read_bins(spark, data_dir)
-    new_terms, new_bins = scorecard_tables(spark, prep, model.coefficients.toArray(), model.intercept,
-                                           mt.current_version(terms) + 1)
-    folder = workspace(spark, "scoring_model")
-    write_table(terms.unionByName(new_terms), table_path(folder, mt.TERMS_TABLE))
-    write_table(bins.unionByName(new_bins), table_path(folder, mt.BINS_TABLE))
-    return folder
+def register_tables(spark: SparkSession, data_dir: str, terms: DataFrame, bins: DataFrame) -> str:
+    """Publish a new version beside those of the current model tables; returns the folder of all."""
+    folder = model_folder(spark, data_dir)
+    return publish(spark, mt.read_terms(spark, folder).unionByName(terms), mt.read_bins(spark, folder).unionByName(bins))
 
 
 def train_evaluate_register(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,16 +201,16 @@ def train_evaluate_register(spark: SparkSession, data_dir: str) -> DataFrame:
                 workspace(spark, "holdout_predictions", run_id))
     _save(logit, spark, "registered/logistic_regression")
     _save(PipelineModel(stages=[tree_prep, forest]), spark, "registered/random_forest")
-    register_scorecard(spark, data_dir, *logit.stages)
+    prep, model = logit.stages
+    version = load_scorecard(spark, data_dir).version + 1
+    register_tables(spark, data_dir, *scorecard_tables(spark, prep, model.coefficients.toArray(), model.intercept, version))
     return runs
 
 
 def retrain_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the logistic model on all labelled customers, save it as the next version and score all requests with it."""
-    labelled = proxy_label(spark, data_dir)
-    prep = _logit_prep(labelled)
-    model = tr.fit(tr.logistic(1.0, 0.0, labelled.count(), tol=TOLERANCE), prep.transform(labelled))
-    saved = load_scorecard(spark, register_scorecard(spark, data_dir, prep, model))
+    new = fit_scorecard(spark, proxy_label(spark, data_dir), load_scorecard(spark, data_dir).version + 1)
+    saved = read_scorecard(spark, register_tables(spark, data_dir, *new))
     return write_scores(spark, data_dir, saved, "retrained").select("request_id", "model_version", "probability", "prediction")
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from riskframe.operators.drift import stability_index
 from riskframe.plans.models import leakage_audit, retrain_and_score
 from riskframe.plans.scoring import explain_scores, feature_drift, load_scorecard, request_ingest, score_batch
-from riskframe.session import workspace
 from riskframe.sources import model_tables as mt
+from riskframe.sources.model_registry import REGISTRY_SETTING, model_folder
 
 
 def test_contributions_add_up_to_the_score(spark, small_dir):
@@ -47,13 +47,17 @@ def test_drift_has_a_row_for_each_binned_feature_and_month(spark, small_dir):
     assert all(r.psi >= 0 for r in rows)
 
 
-def test_requests_are_scored_with_the_retrained_version(spark, small_dir):
-    got = retrain_and_score(spark, small_dir)
+def test_requests_are_scored_with_the_retrained_version(spark, small_dir, tmp_path):
+    spark.conf.set(REGISTRY_SETTING, str(tmp_path / "registry"))
+    try:
+        got, published = retrain_and_score(spark, small_dir), model_folder(spark, small_dir)
+    finally:
+        spark.conf.unset(REGISTRY_SETTING)
     old = mt.read_terms(spark, small_dir)
     version = mt.current_version(old) + 1
     assert {r.model_version for r in got.select("model_version").distinct().collect()} == {version}
     assert got.count() == got.select("request_id").distinct().count() == score_batch(spark, small_dir).count()
-    saved = mt.read_terms(spark, workspace(spark, "scoring_model"))
+    saved = mt.read_terms(spark, published)
     earlier = saved.filter(F.col("model_version") < version).select(*old.columns)
     assert sorted(map(repr, earlier.collect())) == sorted(map(repr, old.collect()))
     assert saved.count() == old.count() + 14
