@@ -13,4 +13,4 @@ Layout:
   streaming  Structured Streaming scoring
 """
 
-__version__ = "0.1.0"
+__version__ = "0.3.0"
