@@ -8,6 +8,8 @@ with few owners, even where its text was copied.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,25 +24,46 @@ PATTERNS = {
 # A value is an example if more repositories and also more owners than these hold it.
 MAX_REPOSITORIES, MAX_OWNERS = 9, 4
 MIN_DIFFERENT = 8
+BLOCK = 256  # elements of an array that are summed up together
 
 _SPAN = "struct<start:int,kind:int,stop:int,name:string,value:string>"
 
 
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often lambdas in it refer to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _sums_before(numbers: Column) -> Column:
+    """For each number of an array the sum of those before it, with one more element for the sum of all.
+
+    Sums run within blocks and over the blocks, because adding an element to an array copies it.
+    """
+    def scan(values: Column, start: Column) -> Column:
+        return F.aggregate(values, F.array(start), lambda done, x: F.concat(done, F.array(F.element_at(done, -1) + x)))
+
+    def within(blocks: Column) -> Column:
+        totals = scan(F.transform(blocks, lambda b: F.aggregate(b, F.lit(0), lambda done, x: done + x)), F.lit(0))
+        return _bound(totals, lambda t: F.concat(F.flatten(F.transform(blocks, lambda b, i: F.slice(scan(b, F.get(t, i)), 1, F.size(b)))), F.slice(t, -1, 1)))
+
+    cut = lambda n: F.transform(F.sequence(F.lit(0), F.floor(F.size(n) / BLOCK).cast("int")), lambda i: F.slice(n, i * BLOCK + 1, BLOCK))
+    return _bound(numbers, lambda n: _bound(cut(n), within))
+
+
 def _spans(text: Column, order: int, name: str, pattern: str, group: int, least: int) -> Column:
     """Matches of one pattern whose value is long enough. The texts between the matches give their places."""
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
+    parts = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("before"), F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length).alias("match"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
     none = F.array().cast(f"array<{_SPAN}>")
 
-    def step(done: Column, part: Column) -> Column:
-        begin = done["at"] + F.length(part["before"])
-        stop = begin + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(begin.alias("start"), F.lit(order).alias("kind"), stop.alias("stop"), F.lit(name).alias("name"), part["value"].alias("value"))
-        kept = F.coalesce(F.length(part["value"]) >= least, F.lit(False))
-        return F.struct(stop.alias("at"), F.when(kept, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+    def placed(parts: Column, begin: Column) -> Column:
+        def span(part: Column, i: Column) -> Column:
+            start = F.get(begin, i) + part["before"]
+            return F.struct(start.alias("start"), F.lit(order).alias("kind"), (start + part["match"]).alias("stop"), F.lit(name).alias("name"), part["value"].alias("value"))
+        return F.filter(F.transform(parts, span), lambda s: F.coalesce(F.length(s["value"]) >= least, F.lit(False)))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step)["spans"]
-    return F.when(F.regexp_like(text, F.lit(pattern)), found).otherwise(none)
+    found = _bound(parts, lambda p: _bound(_sums_before(F.transform(p, lambda x: x["before"] + F.coalesce(x["match"], F.lit(0)))), lambda begin: placed(p, begin)))
+    return F.when(F.regexp_like(text, F.lit(pattern)), found.cast(f"array<{_SPAN}>")).otherwise(none)
 
 
 def find_spans(text: Column) -> Column:
