@@ -74,22 +74,33 @@ def swapped(texts: list[str | None]) -> tuple[list[int], list[str]]:
     return rows.tolist(), [pattern.sub(lambda m: following[m[0].lower()], texts[i]) for i in rows]
 
 
-def fit_words(texts: list[str | None], toxic: np.ndarray, fairness: float = 1.0, sparsity: float = 1e-4,
-              steps: int = 1500) -> ToxicityModel:
-    """Fit the sparse model by accelerated proximal steps.
+def features(texts: pa.Array) -> dict[str, pa.Array]:
+    """What the fit needs of each text: the buckets of its words, and those of its counterfactual copy, null if it names no group."""
+    def lists(found: tuple[np.ndarray, np.ndarray], present: np.ndarray) -> pa.Array:
+        ends = np.r_[0, np.cumsum(np.bincount(found[0], minlength=len(present)))].astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends, mask=np.r_[~present, False]), pa.array(found[1].astype(np.int32)))
+
+    other, copies = swapped(texts.to_pylist())
+    named = np.isin(np.arange(len(texts)), other)
+    rows, buckets = presence(pa.array(copies, pa.string()))
+    return {"words": lists(presence(texts), np.ones(len(texts), bool)), "copy": lists((np.array(other, np.int64)[rows], buckets), named)}
+
+
+def fit_features(words: pa.Array, copy: pa.Array, toxic: np.ndarray, fairness: float = 1.0, sparsity: float = 1e-4,
+                 steps: int = 1500) -> ToxicityModel:
+    """Fit the sparse model to ``features`` by accelerated proximal steps.
 
     Buckets whose presence differs clearly between the classes (``SURPRISE``) can
     take a weight. ``fairness`` weighs the mean squared difference of the
     log-odds of a text and its counterfactual copy. With fewer than two classes
     every text scores the share of toxic rows, or 0 without any rows.
     """
-    n, toxic = len(texts), np.asarray(toxic, float)
+    n, toxic = len(words), np.asarray(toxic, float)
     weights, share = np.zeros(BUCKETS), toxic.mean() if n else 0.0
     if share in (0.0, 1.0):
         return ToxicityModel(weights, 50.0 if share else -50.0)
-    rows, buckets = presence(pa.array(texts, pa.string()))
-    other, copies = swapped(texts)
-    copy_rows, copy_buckets = presence(pa.array(copies, pa.string()))
+    rows, buckets, copy_rows, copy_buckets = (f(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in (words, copy) for f in (pc.list_parent_indices, pc.list_flatten))
+    other = np.flatnonzero(copy.is_valid().to_numpy(zero_copy_only=False))
     seen, bad = np.bincount(buckets, minlength=BUCKETS), np.bincount(buckets, toxic[rows], minlength=BUCKETS)
     surprise = np.abs(bad - share * seen) / np.sqrt(share * (1 - share) * (seen + 1))
     chosen = np.flatnonzero(surprise >= SURPRISE)
@@ -104,7 +115,7 @@ def fit_words(texts: list[str | None], toxic: np.ndarray, fairness: float = 1.0,
     place = np.full(n, -1)
     place[other] = np.arange(len(other))
     own = place[r] >= 0
-    cr, cc = kept(copy_rows, copy_buckets)
+    cr, cc = kept(place[copy_rows], copy_buckets)
     dr, dc = np.r_[place[r[own]], cr], np.r_[c[own], cc]
     k, m = max(len(chosen), 1), max(len(other), 1)
     different, entry = np.unique(dr * k + dc, return_inverse=True)
@@ -129,17 +140,31 @@ def fit_words(texts: list[str | None], toxic: np.ndarray, fairness: float = 1.0,
     return ToxicityModel(weights, float(b))
 
 
+def fit_words(texts: list[str | None], toxic: np.ndarray, **options) -> ToxicityModel:
+    """``fit_features`` for texts at hand."""
+    return fit_features(**features(pa.array(texts, pa.string())), toxic=toxic, **options)
+
+
 def fit_toxicity(documents: DataFrame, labels: DataFrame, folds: int = 3, held_out: int = 1,
                  max_rows: int = MAX_ROWS) -> ToxicityModel:
     """Fit on at most ``max_rows`` labelled documents outside the held-out fold, chosen by a hash of the id.
 
-    Null ids and null labels are not learnt from.
+    Null ids and null labels are not learnt from. Only the features of the texts reach
+    the driver, at most two numbers for each bucket and text.
     """
+    key = documents.schema["doc_id"].dataType.simpleString()
+
+    def prepared(batches):
+        for run in runs(batches):
+            yield pa.RecordBatch.from_pydict({"doc_id": run.column("doc_id"), "toxic": run.column("toxic").cast(pa.int64()), **features(run.column("text"))})
+
     chosen = (labels.where((fold("doc_id", folds) != held_out) & F.col("toxic").isNotNull())
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
-    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id")
-    return fit_words(rows["text"].to_pylist(), rows["toxic"].to_numpy())
+    learnt = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "toxic", "text")
+    rows = learnt.mapInArrow(prepared, f"doc_id {key}, toxic long, words array<int>, copy array<int>").toArrow().sort_by("doc_id").combine_chunks()
+    one = lambda name: pa.concat_arrays(rows[name].chunks) if rows.num_rows else pa.array([], pa.list_(pa.int32()))
+    return fit_features(one("words"), one("copy"), rows["toxic"].to_numpy())
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
