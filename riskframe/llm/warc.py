@@ -30,7 +30,8 @@ HEADERS = {"record_type": "WARC-Type", "record_id": "WARC-Record-ID", "target_ur
 SCHEMA = ", ".join(f"{c} string" for c in HEADERS) + ", payload binary"
 DATE = "2000-01-01T00:00:00Z"  # records of one input are equal at every run
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
-LISTING = "_files.json"
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+LISTING = "_files-"  # begins the names of listings
 BATCH_BYTES = 8 << 20
 SMALL = 100
 
@@ -40,6 +41,8 @@ def record(row: dict) -> bytes:
     block = b"" if row["payload"] is None else HTTP_HEAD + row["payload"]
     head = {HEADERS[c]: row[c] for c in HEADERS if row[c] is not None}
     head |= {"WARC-Date": DATE, "Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
+    if row["record_type"] == "revisit":
+        head["WARC-Profile"] = REVISIT_PROFILE
     lines = "".join(f"{k}: {' '.join(str(v).split())}\r\n" for k, v in head.items())
     return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + b"\r\n\r\n"
 
@@ -84,6 +87,11 @@ class Written(WriterCommitMessage):
     path: str | None
 
 
+def listings(store: fs.FileSystem, top: str) -> list[str]:
+    """Names of the listings in a folder, one for each write."""
+    return sorted(i.base_name for i in store.get_file_info(fs.FileSelector(top, allow_not_found=True)) if i.base_name.startswith(LISTING))
+
+
 class WarcReader(DataSourceReader):
     def __init__(self, folder: str, payloads: bool):
         self.folder, self.payloads, self.wanted = folder, payloads, {}
@@ -99,13 +107,20 @@ class WarcReader(DataSourceReader):
                 yield f
 
     def partitions(self) -> list[FilePart]:
-        """The files of a written archive by its listing, or else all WARC files of the folder."""
+        """The files of a written archive by its listings, or else all WARC files of the folder."""
         store, top = fs.FileSystem.from_uri(self.folder)
-        if store.get_file_info(f"{top}/{LISTING}").type == fs.FileType.File:
-            with store.open_input_stream(f"{top}/{LISTING}") as f:
-                return [FilePart(name) for name in json.loads(f.read())] or [FilePart("")]
-        found = [i.base_name for i in store.get_file_info(fs.FileSelector(top)) if i.base_name.endswith((".warc", ".warc.gz"))]
-        return [FilePart(name) for name in sorted(found)] or [FilePart("")]
+        names = listings(store, top)
+        if names:
+            found, replaced = {}, set()
+            for name in names:
+                with store.open_input_stream(f"{top}/{name}") as f:
+                    listing = json.loads(f.read())
+                found[name] = listing["files"]
+                replaced.update(listing["replaces"])
+            files = [file for name in names if name not in replaced for file in found[name]]
+        else:
+            files = sorted(i.base_name for i in store.get_file_info(fs.FileSelector(top)) if i.base_name.endswith((".warc", ".warc.gz")))
+        return [FilePart(name) for name in files] or [FilePart("")]
 
     def read(self, partition: FilePart) -> Iterator[pa.RecordBatch]:
         if not partition.path:
@@ -126,10 +141,13 @@ class WarcReader(DataSourceReader):
 
 
 class WarcWriter(DataSourceArrowWriter):
-    """Each task writes a file, with every record compressed by itself, under a name of its own; the listing that commits the job names those that count."""
+    """Each task writes a file, with every record compressed by itself, under a name of its own.
+
+    A listing of its files commits a write. One that overwrites an archive names the listings that no longer count; their files stay.
+    """
 
-    def __init__(self, folder: str):
-        self.folder = folder
+    def __init__(self, folder: str, overwrite: bool):
+        self.folder, self.overwrite = folder, overwrite
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         store, top = fs.FileSystem.from_uri(self.folder)
@@ -149,8 +167,9 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[Written | None]) -> None:
         store, top = fs.FileSystem.from_uri(self.folder)
         store.create_dir(top, recursive=True)
-        with store.open_output_stream(f"{top}/{LISTING}") as f:
-            f.write(json.dumps([m.path for m in messages if m and m.path]).encode())
+        listing = {"files": [m.path for m in messages if m and m.path], "replaces": listings(store, top) if self.overwrite else []}
+        with store.open_output_stream(f"{top}/{LISTING}{uuid.uuid4().hex}.json") as f:
+            f.write(json.dumps(listing).encode())
 
     def abort(self, messages: list[Written | None]) -> None:
         store, top = fs.FileSystem.from_uri(self.folder)
@@ -173,7 +192,7 @@ class WarcSource(DataSource):
         return WarcReader(self.options["path"], self.options.get("payloads", "true") == "true")
 
     def writer(self, schema, overwrite: bool) -> WarcWriter:
-        return WarcWriter(self.options["path"])
+        return WarcWriter(self.options["path"], overwrite)
 
 
 def register(spark: SparkSession) -> None:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import EqualTo
 
 from riskframe.llm import bpe, decontaminate, fingerprints, licenses, lm, quality, secrets, simhash, toxicity, warc
 from riskframe.llm.components import connected_components
@@ -92,6 +93,9 @@ def test_secrets_equal_python_and_live_ones_are_masked(spark, documents):
     for doc_id, spans in secrets.scan_secrets(rows).select("doc_id", "spans").collect():
         expected = sorted((m.start(), k, m.end()) for k, (p, g, least) in enumerate(kinds) for m in p.finditer(texts[doc_id] or "") if len(m[g]) >= least)
         assert [(s.start, s.kind, s.stop) for s in spans] == expected
+    sums = " ".join(f"{i:040x}" for i in range(50_000))  # a made-up list of checksums
+    many = secrets.scan_secrets(spark.createDataFrame([(0, sums, "s")], "doc_id long, text string, source string")).first().spans
+    assert [(s.start, s.stop) for s in many] == [(41 * i, 41 * i + 40) for i in range(50_000)]
     shared = documents.union(documents.where(F.col("text").contains(KEY)).withColumn("doc_id", F.lit(99).cast("long"))
                              .withColumn("source", F.lit("other")).withColumn("text", F.lit(f"see {KEY}")))
     clean = secrets.redact(shared)
@@ -268,6 +272,26 @@ def test_archive_round_trip(spark):
     assert warc.read_archive(spark, warc.write_archive(pages.limit(0))).count() == 0
 
 
+def test_archive_appends_overwrites_and_skips(spark):
+    pages = spark.createDataFrame([(i, f"u{i}", "x" * 200) for i in range(4)], "page_id long, url string, html string")
+    folder = warc.write_archive(pages.where("page_id < 2"))
+    warc.write_archive(pages.where("page_id >= 2"), folder)
+    read = lambda: sorted(r.record_id for r in warc.read_archive(spark, folder).collect())
+    assert read() == [f"<urn:page:{i}>" for i in range(4)]
+    warc.archive_records(pages.limit(1)).write.format("warc").mode("overwrite").save(folder)
+    assert read() == ["<urn:page:0>"]
+    warc.write_archive(pages.where("page_id = 3"), folder)
+    assert read() == ["<urn:page:0>", "<urn:page:3>"]
+
+    row = dict.fromkeys(warc.HEADERS) | {"record_type": "revisit", "refers_to": "<urn:page:1>", "payload": None}
+    assert f"\r\nWARC-Profile: {warc.REVISIT_PROFILE}\r\n".encode() in warc.record(row)
+    reader = warc.WarcReader(folder, True)
+    assert list(reader.pushFilters([EqualTo(("record_type",), "revisit"), EqualTo(("payload",), b"")])) == [EqualTo(("payload",), b"")]
+    assert reader.wanted == {"record_type": {"revisit"}}
+    conditions = warc.read_archive(spark, folder).where("record_type = 'revisit'")
+    assert "Filter (" not in conditions._jdf.queryExecution().executedPlan().toString()  # the source applies the condition itself
+
+
 def test_benchmark_windows_equal_brute_force(spark, documents):
     item = " ".join(prose(1).split()[5:20])
     items = [("a", item), ("b", item.upper()), ("c", "one"), ("d", None), ("e", "!?"), ("f", "not in any document at all but long enough for a window")]
