@@ -37,5 +37,11 @@ def test_copies_collapse_after_the_only_shuffle(spark):
     assert "Aggregate" not in _before_shuffle(clean)
 
 
+def test_ingestion_holds_no_rows_before_the_shuffle(spark):
+    clean = clean_transactions(_transactions(spark, ["A", "B", None]))
+    assert clean.count() == 3
+    assert "Aggregate" not in _before_shuffle(clean)
+
+
 def test_large_tables_get_more_partitions(spark):
     assert shuffled_by(spark.range(10), 20_000_000, "id").rdd.getNumPartitions() == 10
