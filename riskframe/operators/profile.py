@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,9 +63,10 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 def distinct_counts(df: DataFrame) -> DataFrame:
     """Exact distinct non-null values per column (text compared as stored)."""
-    cols = df.columns
-    one = df.agg(*[F.count_distinct(F.col(f"`{c}`")).alias(c) for c in cols])
-    return _unpivot_row(one, cols, "n_distinct").select("column_name", F.col("n_distinct").cast("long"))
+    # Each column is read and counted on its own: in one aggregate every row would be held once for each column.
+    counts = [df.select(F.col(f"`{c}`").alias("v")).distinct().agg(F.lit(c).alias("column_name"), F.count("v").alias("n_distinct"))
+              for c in df.columns]
+    return reduce(DataFrame.union, counts)
 
 
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from riskframe.functions.gathering import place_of, shuffled_by
+from riskframe.operators import profile as pf
 from riskframe.sources.transactions import RAW_COLUMNS, RAW_TRANSACTION_SCHEMA, clean_transactions
 
 
@@ -43,5 +44,13 @@ def test_ingestion_holds_no_rows_before_the_shuffle(spark):
     assert "Aggregate" not in _before_shuffle(clean)
 
 
+def test_each_column_is_counted_on_its_own(spark):
+    raw = _transactions(spark, ["A", "B", "A", None])
+    counts = pf.distinct_counts(raw)
+    assert "Expand" not in counts._jdf.queryExecution().executedPlan().toString()
+    found = {r["column_name"]: r["n_distinct"] for r in counts.collect()}
+    assert (found["TransactionId"], found["CustomerId"], found["Amount"]) == (4, 2, 1)
+
+
 def test_large_tables_get_more_partitions(spark):
     assert shuffled_by(spark.range(10), 20_000_000, "id").rdd.getNumPartitions() == 10
