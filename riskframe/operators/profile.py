@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskframe.functions.gathering import shuffled_by
 from riskframe.functions.ordering import prefix_totals
 from riskframe.functions.quantiles import exact_quantiles, long_values
 from riskframe.session import checkpoint_dir
@@ -89,7 +90,10 @@ def approx_distinct_counts(df: DataFrame, rsd: float = 0.02, exact_below: int =
 
 def duplicate_count(df: DataFrame) -> DataFrame:
     """(rows, distinct_rows, duplicates); nulls compare equal."""
-    per_row = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("_c"))
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    # Few rows have copies, so rows are moved first and compared where they meet.
+    met = shuffled_by(df.select(*cols, F.xxhash64(*cols).alias("_place")), df.count(), "_place")
+    per_row = met.groupBy("_place", *cols).agg(F.count(F.lit(1)).alias("_c"))
     return per_row.agg(F.sum("_c").cast("long").alias("rows"),
                        F.count(F.lit(1)).cast("long").alias("distinct_rows")).select(
         F.coalesce("rows", F.lit(0)).alias("rows"), "distinct_rows",

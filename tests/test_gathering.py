@@ -52,5 +52,11 @@ def test_each_column_is_counted_on_its_own(spark):
     assert (found["TransactionId"], found["CustomerId"], found["Amount"]) == (4, 2, 1)
 
 
+def test_copies_of_whole_rows_are_counted_after_a_shuffle(spark):
+    counts = pf.duplicate_count(_transactions(spark, ["A", "B", "A", None]))
+    assert counts.first() == (8, 4, 4)
+    assert "Aggregate" not in _before_shuffle(counts)
+
+
 def test_large_tables_get_more_partitions(spark):
     assert shuffled_by(spark.range(10), 20_000_000, "id").rdd.getNumPartitions() == 10
