@@ -280,7 +280,8 @@ def _open(model: Model) -> list[Trie | None]:
                 local.flush()
                 source = pa.BufferReader(pa.py_buffer(mmap.mmap(local.fileno(), 0, access=mmap.ACCESS_READ)))
         batch = pa.ipc.open_file(source).get_batch(0)
-        return Trie({f.name: np.frombuffer(c[0].as_buffer(), f.metadata[b"kind"].decode()) for f, c in zip(batch.schema, batch.columns)})
+        # The buffer of a column's only value is a view of the map; the value itself would be a copy in memory.
+        return Trie({f.name: np.frombuffer(c.buffers()[2], f.metadata[b"kind"].decode()) for f, c in zip(batch.schema, batch.columns)})
 
     return [opened(name) for name in model.files]
 

@@ -154,6 +154,16 @@ def test_language_model_equals_counts(spark, documents):
     assert lm.score_texts(documents, empty).where("score != 0 OR n_known != 0").count() == 0
 
 
+def test_language_model_is_read_in_place(documents):
+    model = lm.build_model(documents)
+    trie = next(t for t in lm._open(model) if t)
+    with open("/proc/self/maps") as maps:
+        held = [[int(x, 16) for x in line.split()[0].split("-")] for line in maps if line.rstrip().endswith(".arrow")]
+    for array in trie.arrays.values():
+        at = array.__array_interface__["data"][0]
+        assert not array.nbytes or any(begin <= at < end for begin, end in held)
+
+
 def test_fingerprints_estimate_weighted_likeness(documents):
     rows = {r.doc_id: r for r in fingerprints.fingerprint_edits(documents.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])).collect()}
     counts = lambda text: Counter(text.encode().lower().split())
