@@ -59,4 +59,8 @@ def test_copies_of_whole_rows_are_counted_after_a_shuffle(spark):
 
 
 def test_large_tables_get_more_partitions(spark):
-    assert shuffled_by(spark.range(10), 20_000_000, "id").rdd.getNumPartitions() == 10
+    assert shuffled_by(spark.range(10), 20_000_000, "id").rdd.getNumPartitions() == 100
+
+
+def test_a_task_gets_as_many_rows_of_small_tables_as_of_large_ones(spark):
+    assert [shuffled_by(spark.range(10), n, "id").rdd.getNumPartitions() for n in (0, 300_000, 3_000_000)] == [1, 2, 15]
