@@ -94,3 +94,10 @@ def test_quantile_position_on_a_value_is_that_value(spark):
     rows = spark.range(91).selectExpr("'x' AS column_name", "CAST(id AS DOUBLE) AS value")
     found = {r["_pi"]: r["quantile"] for r in exact_quantiles(rows, [i / 10 for i in range(11)]).collect()}
     assert found == {i: 9.0 * i for i in range(11)}
+
+
+def test_features_need_only_their_inputs(spark):
+    raw = _raw(spark, [{"CustomerId": c, "Value": v} for c, v in (("C1", 5), ("C1", 7), ("C2", None), (None, 3))])
+    narrow = clean_transactions(raw, cust.INPUTS, "CustomerId")
+    assert narrow.columns == ["TransactionId", *cust.INPUTS]
+    assert sorted(cust.customer_features(narrow).collect()) == sorted(cust.customer_features(clean_transactions(raw)).collect())
