@@ -52,9 +52,17 @@ class MergeAutomaton:
         for at, (left, right) in enumerate(merges):
             self._add_gadget(at, ids[left], ids[right], ids[left + right])
         self.arc = lru_cache(1 << 18)(self._arc)
-        self.reach: dict[bytes, int] = {}  # length of the longest token that starts with these four bytes
-        for token in ids:
-            self.reach[token[:4]] = max(len(token), self.reach.get(token[:4], 0))
+        self.start = lru_cache(1 << 18)(self._start)
+        self.reach: dict[bytes, int] = {}  # length of the longest token that goes on after these four bytes
+        self.size, self.shorter = ([0] * (max(ids.values()) + 1) for _ in range(2))
+        for token, i in ids.items():
+            self.size[i], self.shorter[i] = len(token), self._start(token[:-1])
+            if len(token) > 4:
+                self.reach[token[:4]] = max(len(token), self.reach.get(token[:4], 0))
+
+    def _start(self, word: bytes) -> int:
+        """The longest token that ``word`` starts with; -1 for an empty word."""
+        return next((self.ids[word[:n]] for n in range(len(word), 0, -1) if word[:n] in self.ids), -1)
 
     def _add_gadget(self, at: int, left: int, right: int, joined: int) -> None:
         if joined in self.made:
@@ -80,24 +88,28 @@ class MergeAutomaton:
         """Follow the arcs through ``word``, the longest token first; a dead end takes the last arc back."""
         path: list[int] = []
         closed: set[int] = set()
-        ids, reach, arc, end = self.ids.get, self.reach.get, self.arc, len(word)
-        at, size = 0, reach(word[:4], 3)
+        ids, reach, start, arc, size, shorter, end = self.ids.get, self.reach.get, self.start, self.arc, self.size, self.shorter, len(word)
+        at, last = 0, -1
         while at < end:
-            if size > end - at:
-                size = end - at
-            while size:
-                token = ids(word[at:at + size])
-                if token is not None and at + size not in closed and (not path or arc(path[-1], token)):
-                    break
-                size -= 1
-            if size:
-                path.append(token)
-                at += size
-                size = reach(word[at:at + 4], 3)
-            else:
-                closed.add(at)
-                back = len(self.labels[path.pop()])
-                at, size = at - back, back - 1
+            head = word[at:at + 4]
+            token, longest = None, reach(head)
+            if longest:
+                stop = at + longest if at + longest < end else end
+                while token is None and stop > at + 4:
+                    token = ids(word[at:stop])
+                    stop -= 1
+            if token is None:
+                token = start(head)
+            while token < 0 or at + size[token] in closed or (last >= 0 and not arc(last, token)):
+                if token < 0:
+                    closed.add(at)
+                    token = path.pop()
+                    at -= size[token]
+                    last = path[-1] if path else -1
+                token = shorter[token]
+            path.append(token)
+            at += size[token]
+            last = token
         return tuple(path)
 
 
@@ -111,7 +123,12 @@ class _Stretches(dict):
     def __missing__(self, stretch: str) -> tuple[int, ...]:
         if len(self) >= STRETCHES_KEPT:
             self.clear()
-        self[stretch] = found = tuple(chain.from_iterable(self.automaton.encode(w.encode()) for w in self.split.findall(stretch)))
+        # Plain letters, with or without a blank before them, are one word in any case.
+        if stretch.isascii() and (stretch[1:] if stretch[0] == " " else stretch).isalpha():
+            found = self.automaton.encode(stretch.encode())
+        else:
+            found = tuple(chain.from_iterable(self.get(w) or self.automaton.encode(w.encode()) for w in self.split.findall(stretch)))
+        self[stretch] = found
         return found
 
 

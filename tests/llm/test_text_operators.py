@@ -84,6 +84,22 @@ def test_tokens_equal_the_library():
         assert own.encode(text) == ids and own.decode(ids) == text
 
 
+def test_word_beginnings_are_looked_up_once():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, *key):
+            self.lookups += 1
+            return super().get(*key)
+
+    ids = Counted({bytes([b]): b for b in range(256)} | {b"bc": 256, b"ab": 257})
+    automaton = bpe.MergeAutomaton(ids, [(b"b", b"c"), (b"a", b"b")])
+    assert automaton.encode(b"abcab") == (97, 256, 257)
+    ids.lookups = 0
+    assert automaton.encode(b"xyz" * 50) == tuple(b"xyz" * 50)
+    assert ids.lookups < 150
+
+
 def test_secrets_equal_python_and_live_ones_are_masked(spark, documents):
     kinds = [(re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A), 2, 8),
              (re.compile("AKIA[A-Z0-9]+"), 0, 16), (re.compile("[0-9a-f]+"), 0, 32)]
